@@ -21,36 +21,39 @@ INT_MAX = 2147483647
 _P = "e"  # lambda variable for one participant element
 
 
-def _participant_struct() -> str:
-    e = _P
-    return f"""named_struct(
-        'slot', i + 1,
-        'puuid', {J.strict_string(e, '$.puuid')},
-        'puuid_state', CASE {J.vtype(e, '$.puuid')} WHEN 'STRING' THEN 'string' WHEN 'VOID' THEN 'null' ELSE 'invalid' END,
-        'puuid_missing', {J.vtype(e, '$.puuid')} IS NULL,
-        'champion', {J.strict_string(e, '$.championName')},
-        'champion_state', {J.value_state(e, '$.championName', 'STRING')},
-        'team_position', {J.strict_string(e, '$.teamPosition')},
-        'position_state', {J.value_state(e, '$.teamPosition', 'STRING')},
-        'kills', {J.strict_int(e, '$.kills')},
-        'deaths', {J.strict_int(e, '$.deaths')},
-        'assists', {J.strict_int(e, '$.assists')},
-        'win', {J.strict_bool(e, '$.win')},
-        'lane_cs', {J.strict_int(e, '$.totalMinionsKilled')},
-        'jungle_cs', {J.strict_int(e, '$.neutralMinionsKilled')},
-        'gold', {J.strict_int(e, '$.goldEarned')},
-        'champion_id', {J.strict_int(e, '$.championId')},
-        'team_id', {J.strict_int(e, '$.teamId')},
-        'subteam_id', {J.strict_int(e, '$.playerSubteamId')},
-        'subteam_state', {J.value_state(e, '$.playerSubteamId', 'BIGINT')},
-        'riot_name', {J.strict_string(e, '$.riotIdGameName')},
-        'riot_tag', {J.strict_string(e, '$.riotIdTagline')}
-    )"""
+def _participant_fields(e: str) -> list[tuple[str, str]]:
+    """(name, SQL expression) of every typed participant field, read from variant e."""
+    return [
+        ("puuid", J.strict_string(e, "$.puuid")),
+        ("puuid_state", f"CASE {J.vtype(e, '$.puuid')} WHEN 'STRING' THEN 'string' "
+                        f"WHEN 'VOID' THEN 'null' ELSE 'invalid' END"),
+        ("puuid_missing", f"{J.vtype(e, '$.puuid')} IS NULL"),
+        ("champion", J.strict_string(e, "$.championName")),
+        ("champion_state", J.value_state(e, "$.championName", "STRING")),
+        ("team_position", J.strict_string(e, "$.teamPosition")),
+        ("position_state", J.value_state(e, "$.teamPosition", "STRING")),
+        ("kills", J.strict_int(e, "$.kills")),
+        ("deaths", J.strict_int(e, "$.deaths")),
+        ("assists", J.strict_int(e, "$.assists")),
+        ("win", J.strict_bool(e, "$.win")),
+        ("lane_cs", J.strict_int(e, "$.totalMinionsKilled")),
+        ("jungle_cs", J.strict_int(e, "$.neutralMinionsKilled")),
+        ("gold", J.strict_int(e, "$.goldEarned")),
+        ("champion_id", J.strict_int(e, "$.championId")),
+        ("team_id", J.strict_int(e, "$.teamId")),
+        ("subteam_id", J.strict_int(e, "$.playerSubteamId")),
+        ("subteam_state", J.value_state(e, "$.playerSubteamId", "BIGINT")),
+        ("riot_name", J.strict_string(e, "$.riotIdGameName")),
+        ("riot_tag", J.strict_string(e, "$.riotIdTagline")),
+    ]
 
 
+# Typed struct per element, built with a higher-order function. Lambdas run
+# interpreted, so this is used only where a per-pair pick needs the array
+# (the documents one job asks for); whole-table reads explode first instead.
 _PARTS_EXPR = (
-    "transform(try_variant_get(doc, '$.info.participants', 'array<variant>'), "
-    f"({_P}, i) -> {_participant_struct()})"
+    "transform(elems, (e, i) -> named_struct('slot', i + 1, "
+    + ", ".join(f"'{n}', {x}" for n, x in _participant_fields("e")) + "))"
 )
 
 
@@ -80,11 +83,11 @@ def latest_payloads(documents: DataFrame) -> DataFrame:
 
 
 def parse_documents(chosen: DataFrame) -> DataFrame:
-    """Parse chosen payloads into match-level typed columns and a participants array.
+    """Parse chosen payloads into match-level typed columns and the participant elements.
 
     Output: match_id, fetched_at, parsed (payload is JSON without repeated keys),
-    game_start_ms, queue_id, game_duration, parts (null unless info.participants
-    is an array), plus any other input columns except payload.
+    game_start_ms, queue_id, game_duration, elems (ARRAY<VARIANT>, null unless
+    info.participants is an array), plus any other input columns except payload.
     """
     keep = [c for c in chosen.columns if c not in ("payload",)]
     return (
@@ -95,11 +98,16 @@ def parse_documents(chosen: DataFrame) -> DataFrame:
             F.expr(J.strict_long("doc", "$.info.gameStartTimestamp")).alias("game_start_ms"),
             F.expr(J.strict_int("doc", "$.info.queueId")).alias("queue_id"),
             F.expr(J.strict_int("doc", "$.info.gameDuration")).alias("game_duration"),
-            F.expr(_PARTS_EXPR).alias("parts"),
+            F.expr("try_variant_get(doc, '$.info.participants', 'array<variant>')").alias("elems"),
         )
     )
 
 
+def with_parts(parsed: DataFrame) -> DataFrame:
+    """Replace elems with parts: ARRAY<STRUCT> of typed participant fields, slot 1-based."""
+    return parsed.withColumn("parts", F.expr(_PARTS_EXPR)).drop("elems")
+
+
 def parsed_matches(documents: DataFrame, wanted_ids: DataFrame | None = None) -> DataFrame:
     """Latest usable fetch per match, parsed. Restrict to wanted ids first when given,
     so only the documents a job needs are shuffled and parsed."""
@@ -109,12 +117,18 @@ def parsed_matches(documents: DataFrame, wanted_ids: DataFrame | None = None) ->
 
 
 def participant_rows(parsed: DataFrame) -> DataFrame:
-    """One row per participant element of every parsed match (slot is 1-based)."""
+    """One row per participant element of every parsed match (slot is 1-based).
+
+    Elements are exploded first and each field is a top-level expression, so
+    the field reads run in generated code.
+    """
     return (
-        parsed.where(F.col("parts").isNotNull())
+        parsed.where(F.col("elems").isNotNull())
+        .select("match_id", "game_start_ms", "queue_id", "game_duration",
+                F.posexplode("elems").alias("pos", "e"))
         .select("match_id", "game_start_ms", "queue_id", "game_duration",
-                F.explode("parts").alias("p"))
-        .select("match_id", "game_start_ms", "queue_id", "game_duration", "p.*")
+                (F.col("pos") + 1).alias("slot"),
+                *[F.expr(x).alias(n) for n, x in _participant_fields("e")])
         .withColumn("fields_ok", fields_ok(F.struct(*[F.col(c) for c in (
             "kills", "deaths", "assists", "win", "lane_cs", "jungle_cs", "gold",
             "champion_state", "position_state")])))
@@ -151,6 +165,8 @@ def classify_pairs(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
     to documents is a left join: a pair whose document never landed still gets
     its row, with failure_reason 'fetch_failed'.
     """
+    if "parts" not in parsed.columns:
+        parsed = with_parts(parsed)
     docs = parsed.select(
         "match_id", F.lit(True).alias("_landed"), "parsed", "game_start_ms",
         "queue_id", "parts")

@@ -42,10 +42,11 @@ def normalize(documents: DataFrame, players: DataFrame) -> Normalized:
         "match_id", F.lit(None).cast("long").alias("player_id"),
         F.when(~F.col("parsed"), "unreadable_document").otherwise("missing_match_fields").alias("reason"))
 
-    elems = (accepted.where(F.col("parts").isNotNull())
-             .select("match_id", "game_start_ms", F.explode("parts").alias("p"))
-             .where(F.col("p.puuid_state") == "string")
-             .select("match_id", "game_start_ms", F.col("p.puuid").alias("puuid"), "p"))
+    fields = ["slot", "puuid", "champion", "champion_state", "team_position", "position_state",
+              "kills", "deaths", "assists", "win", "lane_cs", "jungle_cs", "gold", "champion_id",
+              "team_id", "subteam_id", "subteam_state"]
+    elems = (D.participant_rows(accepted).where(F.col("puuid_state") == "string")
+             .select("match_id", "game_start_ms", "puuid", F.struct(*fields).alias("p")))
     roster = players.where(F.col("puuid").isNotNull()).select("player_id", "puuid")
     hits = elems.join(roster, "puuid", "inner")
     first = hits.groupBy("match_id", "player_id").agg(

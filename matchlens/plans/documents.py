@@ -106,7 +106,7 @@ def join_queue_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def participant_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents whose participant list has the wrong size or repeated/missing puuids."""
-    m = D.parsed_matches(read_table(spark, base_dir, "match_documents"))
+    m = D.with_parts(D.parsed_matches(read_table(spark, base_dir, "match_documents")))
     m = m.where(F.col("parts").isNotNull() & F.col("queue_id").isNotNull())
     strings = F.transform(F.filter("parts", lambda e: e["puuid_state"] == "string"),
                           lambda e: e["puuid"])
