@@ -13,6 +13,7 @@ from ..operators.lookup import (MAX_PAGE, listed_matches, recent_match_ids, reso
                                 resolve_riot_ids)
 from ..operators.summaries import (SUMMARY_COLUMNS, SummaryResult, require_all_resolved,
                                    summarise, summaries_envelope, team_requests, team_totals)
+from ..session import new_work_path
 from ..sources.tables import Tables, read_table
 
 TEAM_PAGE = 10
@@ -209,13 +210,14 @@ def batch_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_summaries_json(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """camelCase JSON envelope per answered player-summaries request.
 
-    With out_path, the bodies are also written as text files, one JSON
-    object per line.
+    The bodies are written as text files, one JSON object per line, under
+    out_path (a new folder below the shared work folder by default); the
+    returned rows pair each written body with its request id.
     """
     _, res = player_result(spark, base_dir)
+    out_path = out_path or new_work_path(spark, "summaries-json")
     env = summaries_envelope(res.rows, res.counts)
-    if out_path:
-        env.select("body").write.mode("errorifexists").text(out_path)
+    env.select("body").write.mode("errorifexists").text(out_path)
     return env
 
 
