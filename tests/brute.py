@@ -224,3 +224,34 @@ def team_summaries(players, accounts, index, docs, n=10):
 
 def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+
+
+def normalize(docs: pd.DataFrame, players: pd.DataFrame):
+    """(matches, facts) by the warehouse rules, one document and player at a time."""
+    matches, facts = [], []
+    roster = [(int(p.player_id), p.puuid) for p in players.itertuples(index=False) if _none(p.puuid) is not None]
+    for mid, payload in chosen_docs(docs).items():
+        j = parse(payload)
+        if j is MISSING:
+            continue
+        info = get(j, "info")
+        ms, q = as_int(get(info, "gameStartTimestamp"), INT64), as_int(get(info, "queueId"))
+        if ms is None or q is None:
+            continue
+        when = datetime(1970, 1, 1) + timedelta(milliseconds=ms)
+        matches.append(dict(match_id=mid, queue_id=q, game_date=when,
+                            game_duration=as_int(get(info, "gameDuration"))))
+        parts = get(info, "participants")
+        if not isinstance(parts, list):
+            continue
+        elems = [(participant(e, i + 1), e) for i, e in enumerate(parts)]
+        for pid, puuid in roster:
+            hit = next(((p, e) for p, e in elems if p["puuid_state"] == "string" and p["puuid"] == puuid), None)
+            if hit is None or not hit[0]["fields_ok"]:
+                continue
+            p, e = hit
+            facts.append(dict(match_id=mid, player_id=pid, champion_id=as_int(get(e, "championId")),
+                              kills=p["kills"], deaths=p["deaths"], assists=p["assists"], win=p["win"],
+                              team_position=p["team_position"], lane_cs=p["lane_cs"], jungle_cs=p["jungle_cs"],
+                              gold=p["gold"], game_date=when))
+    return pd.DataFrame(matches), pd.DataFrame(facts)
