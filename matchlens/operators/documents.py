@@ -1,15 +1,20 @@
-"""Match documents: choose one fetch per match, parse it once, read it strictly.
-
-The document is parsed into VARIANT with try_parse_json (invalid text and
-repeated keys give null), and each participant becomes a typed struct inside
-an array column. Keeping participants as an array avoids exploding and
-re-grouping rows: picking the requested player is a filter() over at most
-sixteen elements, evaluated next to the match row it belongs to.
+"""Match documents: choose one fetch per match and read it strictly.
+
+Every fetch is parsed where it is read (try_parse_json into VARIANT; invalid
+text and repeated keys give null) and exploded into compact typed rows, one
+per participant element, before anything is shuffled. Choosing the latest
+fetch of each match then moves these rows, a small fraction of the raw JSON,
+instead of the payloads. Field reads are top-level expressions over the
+exploded rows, so they run in generated code.
+
+For a per-player pick the rows of a match are gathered back into an array
+(grouped on the match_id partitioning the choice already produced, so
+without another shuffle) and searched with filter().
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import json_fields as J
@@ -48,15 +53,6 @@ def _participant_fields(e: str) -> list[tuple[str, str]]:
     ]
 
 
-# Typed struct per element, built with a higher-order function. Lambdas run
-# interpreted, so this is used only where a per-pair pick needs the array
-# (the documents one job asks for); whole-table reads explode first instead.
-_PARTS_EXPR = (
-    "transform(elems, (e, i) -> named_struct('slot', i + 1, "
-    + ", ".join(f"'{n}', {x}" for n, x in _participant_fields("e")) + "))"
-)
-
-
 def fields_ok(p: Column) -> Column:
     """Participant fields the summary needs are present with their JSON type."""
     return (
@@ -82,64 +78,98 @@ def latest_payloads(documents: DataFrame) -> DataFrame:
     )
 
 
-def parse_documents(chosen: DataFrame) -> DataFrame:
-    """Parse chosen payloads into match-level typed columns and the participant elements.
+MATCH_FIELDS = ["parsed", "game_start_ms", "queue_id", "game_duration", "has_parts"]
+ELEMENT_FIELDS = [n for n, _ in _participant_fields("e")]
 
-    Output: match_id, fetched_at, parsed (payload is JSON without repeated keys),
-    game_start_ms, queue_id, game_duration, elems (ARRAY<VARIANT>, null unless
-    info.participants is an array), plus any other input columns except payload.
-    """
-    keep = [c for c in chosen.columns if c not in ("payload",)]
-    return (
-        chosen.withColumn("doc", F.expr("try_parse_json(payload)"))
-        .select(
-            *keep,
-            F.col("doc").isNotNull().alias("parsed"),
-            F.expr(J.strict_long("doc", "$.info.gameStartTimestamp")).alias("game_start_ms"),
-            F.expr(J.strict_int("doc", "$.info.queueId")).alias("queue_id"),
-            F.expr(J.strict_int("doc", "$.info.gameDuration")).alias("game_duration"),
-            F.expr("try_variant_get(doc, '$.info.participants', 'array<variant>')").alias("elems"),
-        )
-    )
 
+def _parallelism(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
 
-def with_parts(parsed: DataFrame) -> DataFrame:
-    """Replace elems with parts: ARRAY<STRUCT> of typed participant fields, slot 1-based."""
-    return parsed.withColumn("parts", F.expr(_PARTS_EXPR)).drop("elems")
 
+def under_split(df: DataFrame) -> bool:
+    """True when a scan yields fewer partitions than the session's parallelism.
 
-def parsed_matches(documents: DataFrame, wanted_ids: DataFrame | None = None) -> DataFrame:
-    """Latest usable fetch per match, parsed. Restrict to wanted ids first when given,
-    so only the documents a job needs are shuffled and parsed."""
+    Parsing is the expensive step; a table landed as a few large files would
+    otherwise be parsed by a few tasks. A well-split input is left alone.
+    """
+    return df.rdd.getNumPartitions() < _parallelism(df)
+
+
+def copy_rows(documents: DataFrame) -> DataFrame:
+    """Every fetch with a non-null payload, parsed and exploded where it is read.
+
+    One row per participant element (slot 1..n), or a single row with a null
+    slot when the document does not parse, has no participant array, or the
+    array is empty. Match-level fields repeat on every row of the fetch.
+    """
+    doc = (documents.where(F.col("payload").isNotNull())
+           .select("match_id", "fetched_at", F.expr("try_parse_json(payload)").alias("doc")))
+    parsed = doc.select(
+        "match_id", "fetched_at",
+        F.col("doc").isNotNull().alias("parsed"),
+        F.expr(J.strict_long("doc", "$.info.gameStartTimestamp")).alias("game_start_ms"),
+        F.expr(J.strict_int("doc", "$.info.queueId")).alias("queue_id"),
+        F.expr(J.strict_int("doc", "$.info.gameDuration")).alias("game_duration"),
+        F.expr("try_variant_get(doc, '$.info.participants', 'array<variant>')").alias("elems"))
+    return (parsed.select("match_id", "fetched_at", *MATCH_FIELDS[:-1],
+                          F.col("elems").isNotNull().alias("has_parts"),
+                          F.posexplode_outer("elems").alias("pos", "e"))
+            .select("match_id", "fetched_at", *MATCH_FIELDS,
+                    (F.col("pos") + 1).cast("int").alias("slot"),
+                    *[F.when(F.col("e").isNotNull(), F.expr(x)).alias(n)
+                      for n, x in _participant_fields("e")]))
+
+
+def chosen_rows(documents: DataFrame, wanted_ids: DataFrame | None = None) -> DataFrame:
+    """copy_rows of the latest non-null fetch of each match; exact repeats collapse.
+
+    One shuffle of the compact rows by match_id. When wanted_ids is given, the
+    documents are first restricted to those ids (a semi-join that adaptive
+    execution broadcasts when the id list is small).
+    """
+    spread = under_split(documents)
     if wanted_ids is not None:
         documents = documents.join(wanted_ids.select("match_id").distinct(), "match_id", "left_semi")
-    return parse_documents(latest_payloads(documents))
+    if spread:
+        documents = documents.repartition(_parallelism(documents))
+    rows = copy_rows(documents)
+    latest = rows.withColumn("_latest", F.max("fetched_at").over(Window.partitionBy("match_id")))
+    latest = latest.where(F.col("fetched_at") == F.col("_latest")).drop("_latest")
+    one = Window.partitionBy("match_id", "slot").orderBy("fetched_at")
+    return latest.withColumn("_copy", F.row_number().over(one)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def participant_rows(parsed: DataFrame) -> DataFrame:
-    """One row per participant element of every parsed match (slot is 1-based).
+def match_rows(documents: DataFrame, wanted_ids: DataFrame | None = None) -> DataFrame:
+    """One row per match: the match-level fields of its chosen fetch."""
+    rows = chosen_rows(documents, wanted_ids)
+    return rows.where(F.col("slot").isNull() | (F.col("slot") == 1)).select(
+        "match_id", "fetched_at", *MATCH_FIELDS)
 
-    Elements are exploded first and each field is a top-level expression, so
-    the field reads run in generated code.
-    """
-    return (
-        parsed.where(F.col("elems").isNotNull())
-        .select("match_id", "game_start_ms", "queue_id", "game_duration",
-                F.posexplode("elems").alias("pos", "e"))
-        .select("match_id", "game_start_ms", "queue_id", "game_duration",
-                (F.col("pos") + 1).alias("slot"),
-                *[F.expr(x).alias(n) for n, x in _participant_fields("e")])
-        .withColumn("fields_ok", fields_ok(F.struct(*[F.col(c) for c in (
-            "kills", "deaths", "assists", "win", "lane_cs", "jungle_cs", "gold",
-            "champion_state", "position_state")])))
-        .withColumn("ok", F.col("fields_ok") & F.col("game_start_ms").isNotNull()
-                    & F.col("queue_id").isNotNull())
-    )
+
+def parsed_matches(documents: DataFrame, wanted_ids: DataFrame | None = None) -> DataFrame:
+    """One row per match with its participants as parts: ARRAY<STRUCT> ordered by slot
+    (null when the document has no participant array)."""
+    rows = chosen_rows(documents, wanted_ids)
+    elem = F.struct(F.col("slot"), *[F.col(n) for n in ELEMENT_FIELDS])
+    g = rows.groupBy("match_id", "fetched_at", *MATCH_FIELDS).agg(
+        F.array_sort(F.collect_list(F.when(F.col("slot").isNotNull(), elem))).alias("_parts"))
+    return g.select("match_id", "fetched_at", *MATCH_FIELDS,
+                    F.when(F.col("has_parts"), F.col("_parts")).alias("parts"))
+
+
+def participant_rows(documents: DataFrame, wanted_ids: DataFrame | None = None) -> DataFrame:
+    """One row per participant element of every chosen document (slot is 1-based)."""
+    rows = chosen_rows(documents, wanted_ids).where(F.col("slot").isNotNull())
+    return (rows.withColumn("fields_ok", fields_ok(F.struct(*[F.col(c) for c in (
+                "kills", "deaths", "assists", "win", "lane_cs", "jungle_cs", "gold",
+                "champion_state", "position_state")])))
+            .withColumn("ok", F.col("fields_ok") & F.col("game_start_ms").isNotNull()
+                        & F.col("queue_id").isNotNull()))
 
 
 def extract_match_fields(documents: DataFrame) -> DataFrame:
     """Strictly typed fields of every participant of each chosen document."""
-    rows = participant_rows(parsed_matches(documents))
+    rows = participant_rows(documents)
     return rows.select(
         "match_id", F.col("slot").cast("int").alias("slot"), "game_start_ms", "queue_id",
         "puuid", "puuid_state", "champion", "kills", "deaths", "assists", "win",
@@ -165,8 +195,6 @@ def classify_pairs(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
     to documents is a left join: a pair whose document never landed still gets
     its row, with failure_reason 'fetch_failed'.
     """
-    if "parts" not in parsed.columns:
-        parsed = with_parts(parsed)
     docs = parsed.select(
         "match_id", F.lit(True).alias("_landed"), "parsed", "game_start_ms",
         "queue_id", "parts")

@@ -31,21 +31,22 @@ class Normalized:
 
 
 def normalize(documents: DataFrame, players: DataFrame) -> Normalized:
-    parsed = D.parsed_matches(documents)
+    rows = D.chosen_rows(documents)
     accepted_flag = (F.col("parsed") & F.col("game_start_ms").isNotNull()
                      & F.col("queue_id").isNotNull())
-    accepted = parsed.where(accepted_flag)
-    matches = accepted.select("match_id", "queue_id",
-                              utc_from_ms(F.col("game_start_ms")).alias("game_date"),
-                              "game_duration")
-    doc_rejects = parsed.where(~accepted_flag).select(
+    # One row per match: the element in slot 1, or the single row of a
+    # document without participants.
+    per_match = rows.where(F.col("slot").isNull() | (F.col("slot") == 1))
+    matches = per_match.where(accepted_flag).select(
+        "match_id", "queue_id", utc_from_ms(F.col("game_start_ms")).alias("game_date"), "game_duration")
+    doc_rejects = per_match.where(~accepted_flag).select(
         "match_id", F.lit(None).cast("long").alias("player_id"),
         F.when(~F.col("parsed"), "unreadable_document").otherwise("missing_match_fields").alias("reason"))
 
     fields = ["slot", "puuid", "champion", "champion_state", "team_position", "position_state",
               "kills", "deaths", "assists", "win", "lane_cs", "jungle_cs", "gold", "champion_id",
               "team_id", "subteam_id", "subteam_state"]
-    elems = (D.participant_rows(accepted).where(F.col("puuid_state") == "string")
+    elems = (rows.where(accepted_flag & F.col("slot").isNotNull() & (F.col("puuid_state") == "string"))
              .select("match_id", "game_start_ms", "puuid", F.struct(*fields).alias("p")))
     roster = players.where(F.col("puuid").isNotNull()).select("player_id", "puuid")
     hits = elems.join(roster, "puuid", "inner")

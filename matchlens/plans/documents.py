@@ -47,7 +47,7 @@ def match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def default_null_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Participants with an explicit null champion, position or puuid, with defaults applied."""
-    rows = D.participant_rows(D.parsed_matches(read_table(spark, base_dir, "match_documents")))
+    rows = D.participant_rows(read_table(spark, base_dir, "match_documents"))
     hit = ((F.col("champion_state") == "null") | (F.col("position_state") == "null")
            | (F.col("puuid_state") == "null"))
     return rows.where(hit).select(
@@ -59,26 +59,26 @@ def default_null_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_lanes(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = D.participant_rows(D.parsed_matches(read_table(spark, base_dir, "match_documents")))
+    rows = D.participant_rows(read_table(spark, base_dir, "match_documents"))
     return rows.where(F.col("position_state") != "invalid").select(
         "match_id", F.col("slot").cast("int").alias("slot"),
         F.col("team_position").alias("position"), lane_label(F.col("team_position")).alias("lane_name"))
 
 
 def label_queues(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = D.parsed_matches(read_table(spark, base_dir, "match_documents"))
+    m = D.match_rows(read_table(spark, base_dir, "match_documents"))
     return m.where(F.col("queue_id").isNotNull()).select(
         "match_id", "queue_id", queue_label(F.col("queue_id")).alias("game_mode"))
 
 
 def local_game_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = D.parsed_matches(read_table(spark, base_dir, "match_documents"))
+    m = D.match_rows(read_table(spark, base_dir, "match_documents"))
     return m.where(F.col("game_start_ms").isNotNull()).select(
         "match_id", "game_start_ms", local_game_date(F.col("game_start_ms")).alias("game_date"))
 
 
 def total_cs(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = D.participant_rows(D.parsed_matches(read_table(spark, base_dir, "match_documents")))
+    rows = D.participant_rows(read_table(spark, base_dir, "match_documents"))
     s = F.col("lane_cs").cast("long") + F.col("jungle_cs").cast("long")
     over = s > F.lit(D.INT_MAX)
     return rows.where(F.col("lane_cs").isNotNull() & F.col("jungle_cs").isNotNull()).select(
@@ -96,7 +96,7 @@ def join_queue_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
     q = (t.queue_definitions.groupBy("queue_id")
          .agg(F.max_by(F.struct("name", "description"), "updated_at").alias("d"))
          .select("queue_id", F.col("d.name").alias("q_name"), F.col("d.description").alias("description")))
-    m = D.parsed_matches(t.match_documents).where(F.col("queue_id").isNotNull())
+    m = D.match_rows(t.match_documents).where(F.col("queue_id").isNotNull())
     j = m.select("match_id", "queue_id").join(F.broadcast(q), "queue_id", "left")
     return j.select(
         "match_id", "queue_id",
@@ -106,7 +106,7 @@ def join_queue_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def participant_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents whose participant list has the wrong size or repeated/missing puuids."""
-    m = D.with_parts(D.parsed_matches(read_table(spark, base_dir, "match_documents")))
+    m = D.parsed_matches(read_table(spark, base_dir, "match_documents"))
     m = m.where(F.col("parts").isNotNull() & F.col("queue_id").isNotNull())
     strings = F.transform(F.filter("parts", lambda e: e["puuid_state"] == "string"),
                           lambda e: e["puuid"])
@@ -125,7 +125,7 @@ def unmatched_participants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Participants off the roster whose in-game Riot ID matches a member (a rotated puuid)."""
     t = Tables(spark, base_dir)
     players = t.players
-    rows = D.participant_rows(D.parsed_matches(t.match_documents)).where(F.col("puuid_state") == "string")
+    rows = D.participant_rows(t.match_documents).where(F.col("puuid_state") == "string")
     off = rows.join(players.select("puuid").distinct(), "puuid", "left_anti")
     off = off.where(F.col("riot_name").isNotNull() & F.col("riot_tag").isNotNull()).select(
         "match_id", F.col("slot").cast("int").alias("slot"), "puuid",

@@ -30,7 +30,7 @@ def model_rows(documents: DataFrame) -> DataFrame:
     Only the participant's own counters and the game duration are used; the
     outcome, team and other participants never enter the features.
     """
-    rows = D.participant_rows(D.parsed_matches(documents)).where(
+    rows = D.participant_rows(documents).where(
         F.col("ok") & (F.col("game_duration") >= MIN_DURATION_S))
     minutes = F.col("game_duration") / 60.0
     k, d, a = (F.col(c).cast("double") for c in ("kills", "deaths", "assists"))

@@ -12,7 +12,8 @@ from ..operators import validation as V
 from ..operators.lookup import (MAX_PAGE, listed_matches, recent_match_ids, resolve_puuids,
                                 resolve_riot_ids)
 from ..operators.summaries import (SUMMARY_COLUMNS, SummaryResult, require_all_resolved,
-                                   summarise, summaries_envelope, team_requests, team_totals)
+                                   summarise, summaries_envelope, summarise_ids, team_requests,
+                                   team_totals, wanted_listings)
 from ..session import new_work_path
 from ..sources.tables import Tables, read_table
 
@@ -226,15 +227,19 @@ def export_summaries_json(spark: SparkSession, base_dir: str, out_path: str | No
 def serve_request_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate a mixed batch, answer each request by its kind, one status per request.
 
-    Each kind's answer is computed only over its own valid requests and joined
-    back by request_id; invalid requests never reach a lookup.
+    Validation runs first and only valid requests reach a lookup. Work shared
+    by several kinds is done once: all name-based requests are resolved in one
+    join, and one ranked listing serves both match-list and summary requests.
     """
     t = Tables(spark, base_dir)
-    v = V.validate_requests(t.requests)
+    v = V.validate_requests(t.requests).persist()
     valid = v.where(F.col("valid"))
 
-    name_reqs = valid.where(F.col("kind") == "puuid_lookup").select("request_id", "game_name", "tag_line")
-    a1 = resolve_riot_ids(name_reqs, t.accounts).select(
+    names = valid.where(F.col("kind").isin("puuid_lookup", "player_summaries")).select(
+        "request_id", "kind", "game_name", "tag_line",
+        V.effective_count(F.col("count")).alias("effective_count"))
+    resolved = resolve_riot_ids(names, t.accounts).persist()
+    a1 = resolved.where(F.col("kind") == "puuid_lookup").select(
         "request_id", F.when(F.col("found"), 200).otherwise(404).alias("s"),
         F.when(F.col("found"), 1).otherwise(0).cast("long").alias("n"))
 
@@ -243,16 +248,21 @@ def serve_request_batch(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id", F.when(F.col("found"), 200).otherwise(404).alias("s"),
         F.when(F.col("found"), 1).otherwise(0).cast("long").alias("n"))
 
+    summary_reqs = resolved.where(F.col("kind") == "player_summaries")
     list_reqs = valid.where(F.col("kind") == "match_ids").select(
-        "request_id", "puuid", V.effective_count(F.col("count")).alias("effective_count"))
-    ids = recent_match_ids(list_reqs, t.match_index, max_rank=MAX_PAGE)
+        "request_id", F.lit(None).cast("string").alias("game_name"),
+        F.lit(None).cast("string").alias("tag_line"),
+        V.effective_count(F.col("count")).alias("effective_count"), "puuid")
+    ids = recent_match_ids(list_reqs.unionByName(wanted_listings(summary_reqs)), t.match_index,
+                           max_rank=MAX_PAGE).persist()
     a3 = (list_reqs.select("request_id")
           .join(ids.groupBy("request_id").agg(F.count("*").alias("n")), "request_id", "left")
           .select("request_id", F.lit(200).alias("s"), F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
     doc_reqs = valid.where(F.col("kind") == "match_document").select("request_id", "match_id")
-    docs = t.match_documents.join(doc_reqs.select("match_id").distinct(), "match_id", "left_semi")
-    landed = D.latest_payloads(docs).select("match_id", F.lit(True).alias("_hit"))
+    landed = (t.match_documents.where(F.col("payload").isNotNull()).select("match_id")
+              .join(doc_reqs.select("match_id"), "match_id", "left_semi").distinct()
+              .withColumn("_hit", F.lit(True)))
     a4 = doc_reqs.join(landed, "match_id", "left").select(
         "request_id", F.when(F.col("_hit").isNotNull(), 200).otherwise(404).alias("s"),
         F.when(F.col("_hit").isNotNull(), 1).otherwise(0).cast("long").alias("n"))
@@ -263,11 +273,9 @@ def serve_request_batch(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id", F.when(F.col("_hit").isNotNull(), 200).otherwise(404).alias("s"),
         F.when(F.col("_hit").isNotNull(), 1).otherwise(0).cast("long").alias("n"))
 
-    sum_reqs = valid.where(F.col("kind") == "player_summaries").select(
-        "request_id", "game_name", "tag_line", V.effective_count(F.col("count")).alias("effective_count"))
-    res = summarise(sum_reqs, t.accounts, t.match_index, t.match_documents, V.MAX_COUNT)
-    a6 = (sum_reqs.select("request_id")
-          .join(res.resolved.select("request_id", "found"), "request_id", "left")
+    summary_ids = ids.join(summary_reqs.select("request_id"), "request_id", "left_semi")
+    res = summarise_ids(summary_reqs, summary_ids, t.match_documents)
+    a6 = (summary_reqs.select("request_id", "found")
           .join(res.counts, "request_id", "left")
           .select("request_id", F.when(~F.col("found"), 404).otherwise(F.col("status")).alias("s"),
                   F.coalesce("success_count", F.lit(0)).cast("long").alias("n")))

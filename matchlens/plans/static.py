@@ -123,7 +123,7 @@ def champion_names(static_files: DataFrame, static_versions: DataFrame, lang: st
 def champion_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Games, wins and KDA per champion over readable participants, with display names."""
     t = Tables(spark, base_dir)
-    rows = D.participant_rows(D.parsed_matches(t.match_documents)).where(
+    rows = D.participant_rows(t.match_documents).where(
         F.col("ok") & F.col("champion_id").isNotNull())
     from ..operators.facts import kda
     stats = rows.groupBy(F.col("champion_id").alias("champion_key")).agg(

@@ -103,7 +103,7 @@ def play_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 7200) -
 
 def match_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Match counts and duration statistics per queue and Taipei month."""
-    m = D.parsed_matches(read_table(spark, base_dir, "match_documents"))
+    m = D.match_rows(read_table(spark, base_dir, "match_documents"))
     m = m.where(F.col("queue_id").isNotNull() & F.col("game_start_ms").isNotNull()
                 & F.col("game_duration").isNotNull())
     month = local_month(D.match_utc(m))

@@ -26,7 +26,7 @@ def _model(spark, base):
     for r in t["requests"][t["requests"]["kind"] == "player_summaries"].itertuples(index=False):
         name, tag, count = brute._none(r.game_name), brute._none(r.tag_line), brute._none(r.count)
         n = 20 if count is None else int(count)
-        if _blank(name) or blank(tag) or not 20 <= n <= 50:
+        if _blank(name) or _blank(tag) or not 20 <= n <= 50:
             status[r.request_id] = 400
             continue
         puuid = brute.resolve(name, tag, t["accounts"])
