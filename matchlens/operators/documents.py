@@ -47,7 +47,9 @@ def _participant_fields(e: str) -> list[tuple[str, str]]:
         ("champion_id", J.strict_int(e, "$.championId")),
         ("team_id", J.strict_int(e, "$.teamId")),
         ("subteam_id", J.strict_int(e, "$.playerSubteamId")),
-        ("subteam_state", J.value_state(e, "$.playerSubteamId", "BIGINT")),
+        ("subteam_state", f"CASE {J.vtype(e, '$.playerSubteamId')} WHEN 'BIGINT' THEN 'value' "
+                          f"WHEN 'VOID' THEN 'null' ELSE "
+                          f"IF({J.vtype(e, '$.playerSubteamId')} IS NULL, 'missing', 'invalid') END"),
         ("riot_name", J.strict_string(e, "$.riotIdGameName")),
         ("riot_tag", J.strict_string(e, "$.riotIdTagline")),
     ]

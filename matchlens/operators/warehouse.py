@@ -62,7 +62,8 @@ def normalize(documents: DataFrame, players: DataFrame) -> Normalized:
         p["jungle_cs"].alias("jungle_cs"), p["gold"].alias("gold"),
         utc_from_ms(F.col("h.game_start_ms")).alias("game_date"),
         p["team_id"].alias("team_id"), p["subteam_id"].alias("subteam_id"),
-        (p["team_id"].isNotNull() & (p["subteam_state"] != "invalid")).alias("side_ok"),
+        (p["team_id"].isNotNull()
+         & (p["subteam_id"].isNotNull() | p["subteam_state"].isin("null", "missing"))).alias("side_ok"),
     )
     part_rejects = first.where(~ok).select("match_id", "player_id",
                                            F.lit("participant_not_ok").alias("reason"))
@@ -70,7 +71,9 @@ def normalize(documents: DataFrame, players: DataFrame) -> Normalized:
 
 
 def side(facts: DataFrame) -> DataFrame:
-    """Facts with a usable side: teamId, refined by playerSubteamId when present."""
+    """Facts with a usable side: an integer teamId, refined by playerSubteamId when
+    present (an absent or null sub-team leaves the team as the side; a sub-team
+    that is not a 32-bit integer makes the side unusable)."""
     return facts.where(F.col("side_ok")).withColumn(
         "side", F.concat_ws(":", F.col("team_id").cast("string"),
                             F.coalesce(F.col("subteam_id").cast("string"), F.lit(""))))
