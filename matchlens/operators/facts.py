@@ -42,8 +42,17 @@ def rank_players(facts: DataFrame) -> DataFrame:
         F.count("*").cast("long").alias("games"),
         (F.count_if(F.col("win")) / F.count("*")).cast("double").alias("win_rate"),
         kda(F.col("kills"), F.col("deaths"), F.col("assists")).alias("kda"))
-    w = Window.partitionBy("team_position").orderBy(F.col("win_rate").desc())
-    return per.withColumn("rank", F.rank().over(w).cast("int"))
+    # Rank = 1 + players with a strictly higher win rate in the position. The
+    # window runs over distinct (position, win rate) values, a much smaller
+    # table than the players, and the rank joins back on the value.
+    values = per.groupBy("team_position", "win_rate").agg(F.count("*").alias("_n"))
+    w = Window.partitionBy("team_position").orderBy(F.col("win_rate").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = values.select(F.col("team_position").alias("_pos"), F.col("win_rate").alias("_wr"),
+                          (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("rank"))
+    return per.join(ranks, F.col("team_position").eqNullSafe(F.col("_pos"))
+                    & (F.col("win_rate") == F.col("_wr"))).select(
+        "team_position", "player_id", "games", "win_rate", "kda", "rank")
 
 
 def position_stats(facts: DataFrame) -> DataFrame:
