@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.clock import local_month
 from ..operators import documents as D
 from ..operators import facts as FX
+from ..operators import ordered
 from ..operators.warehouse import FACT_COLUMNS, MATCH_COLUMNS, Normalized, normalize, side
 from ..session import new_work_path
 from ..sources.store import path_exists
@@ -96,11 +97,13 @@ def gold_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def win_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FX.win_streaks(normalized(spark, base_dir).facts)
+    """Longest runs per player, computed over range-partitioned facts (skew-safe)."""
+    return ordered.win_streaks(normalized(spark, base_dir).facts)
 
 
 def play_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 7200) -> DataFrame:
-    return FX.play_sessions(normalized(spark, base_dir).facts, gap_seconds)
+    """Play sessions per player, computed over range-partitioned facts (skew-safe)."""
+    return ordered.play_sessions(normalized(spark, base_dir).facts, gap_seconds)
 
 
 def match_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -98,3 +98,30 @@ def test_rank_players_ties_share_rank(spark, base):
     for _, g in r.groupby("group"):
         for row in g.itertuples(index=False):
             assert row.rank == 1 + int((g["win_rate"] > row.win_rate).sum())
+
+
+def test_range_split_streaks_and_sessions_equal_windows(spark, base):
+    from matchlens.operators import ordered
+    n, _ = _facts(spark, base)
+    for fast, ref in ((ordered.win_streaks(n.facts), FX.win_streaks(n.facts)),
+                      (ordered.play_sessions(n.facts, 7200), FX.play_sessions(n.facts, 7200))):
+        cols = ref.columns
+        assert sorted(map(tuple, fast.select(*cols).collect())) == sorted(map(tuple, ref.collect()))
+
+
+def test_range_split_handles_one_hot_player(spark):
+    import datetime as dt
+    from matchlens.operators import ordered
+    # Made-up facts: one player with most rows, so its history spans many partitions.
+    rows = []
+    t0 = dt.datetime(2025, 1, 1)
+    for i in range(3000):
+        gap = dt.timedelta(hours=3) if i % 7 == 0 else dt.timedelta(minutes=40)
+        t0 = t0 + gap
+        rows.append((1, t0, f"M_{i:05d}", (i // 5) % 3 != 0))
+    for i in range(200):
+        rows.append((2 + i % 4, dt.datetime(2025, 6, 1) + dt.timedelta(hours=i), f"N_{i:05d}", i % 2 == 0))
+    f = spark.createDataFrame(rows, "player_id long, game_date timestamp_ntz, match_id string, win boolean")
+    for fast, ref in ((ordered.win_streaks(f), FX.win_streaks(f)),
+                      (ordered.play_sessions(f, 7200), FX.play_sessions(f, 7200))):
+        assert sorted(map(tuple, fast.select(*ref.columns).collect())) == sorted(map(tuple, ref.collect()))
