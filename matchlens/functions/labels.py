@@ -1,4 +1,4 @@
-"""Display labels the service returns: lanes, queues and upstream errors."""
+"""Display labels shown to users: lanes, queues and upstream error responses."""
 
 from __future__ import annotations
 

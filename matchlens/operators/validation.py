@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank
 
-# Messages the service returns, per field rule.
+# Messages returned to API clients, per field rule.
 PUUID_BLANK = "puuid 不可為空"
 PUUID_FORMAT = "puuid 格式不正確"
 MATCH_ID_BLANK = "MatchId 不可為空"

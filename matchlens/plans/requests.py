@@ -116,7 +116,7 @@ def format_riot_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classify_fetch_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Failed upstream calls with the status, title, detail and log level the service returns."""
+    """Failed upstream calls with the response status, title, detail and log level for API clients."""
     f = read_table(spark, base_dir, "fetch_log")
     failed = f.where(F.col("upstream_status").isNull() | ~F.col("upstream_status").between(200, 299))
     c = classify_status(F.col("upstream_status"))

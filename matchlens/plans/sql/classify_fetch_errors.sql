@@ -1,4 +1,4 @@
--- failed upstream calls with the service's status, title, detail and log level
+-- failed upstream calls with the response status, title, detail and log level
 SELECT request_id, logged_at, path, upstream_status,
   CASE upstream_status WHEN 429 THEN 429 WHEN 400 THEN 400 WHEN 404 THEN 404 ELSE 500 END AS status,
   CASE upstream_status WHEN 429 THEN 'Too Many Requests' WHEN 400 THEN 'Bad Request'
