@@ -94,3 +94,19 @@ def test_team_plan_has_top_k_and_no_python_or_cartesian(spark, sf):
     assert "WindowGroupLimit" in plan
     for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_member_batches_union_to_team_rows(spark, sf):
+    from pyspark.sql import functions as F
+
+    from matchlens.operators.summaries import summarise, team_requests, union_batches
+    from matchlens.sources.tables import SCHEMAS
+    t = {n: spark.read.schema(SCHEMAS[n]).parquet(f"{sf}/{n}.parquet")
+         for n in ("players", "accounts", "match_index", "match_documents")}
+    members = team_requests(t["players"], 10)
+    ids = [r.request_id for r in members.select("request_id").collect()][:6]
+    batches = [summarise(members.where(F.col("request_id") == i), t["accounts"], t["match_index"],
+                         t["match_documents"], 10).rows for i in ids]
+    whole = summarise(members.where(F.col("request_id").isin(ids)), t["accounts"], t["match_index"],
+                      t["match_documents"], 10).rows
+    assert sorted(map(tuple, union_batches(*batches).collect())) == sorted(map(tuple, whole.collect()))
