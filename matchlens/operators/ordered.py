@@ -171,3 +171,77 @@ def play_sessions(facts: DataFrame, gap_seconds: int = 7200) -> DataFrame:
         _stitch_sessions(gap_us),
         "player_id long, session_start timestamp_ntz, session_end timestamp_ntz, games long, wins long")
     return inner.unionByName(edges)
+
+
+# ---- name periods -----------------------------------------------------------
+
+_PERIOD_ROWS = ("puuid string, part int, observed_at timestamp_ntz, nk string, tk string, game_name string, "
+                "tag_line string, state string, first_nk string, first_tk string, last_nk string, last_tk string")
+
+
+def _period_rows(batches):
+    """Per sorted partition: rows that start a name period ('start'), the first row of
+    each puuid segment ('pending', decided later), and one 'segment' row per puuid
+    carrying the segment's first and last name key."""
+    cur, out = None, []
+
+    def row(pu, part, t, k, n, g, state, first=(None, None), last=(None, None)):
+        return dict(puuid=pu, part=part, observed_at=t, nk=k[0], tk=k[1], game_name=n, tag_line=g,
+                    state=state, first_nk=first[0], first_tk=first[1], last_nk=last[0], last_tk=last[1])
+
+    def close(c):
+        out.append(row(c["puuid"], c["part"], None, (None, None), None, None, "segment", c["first"], c["last"]))
+
+    for pdf in batches:
+        for pu, t, nk, tk, n, g, part in zip(pdf["puuid"], pdf["observed_at"], pdf["nk"], pdf["tk"],
+                                             pdf["game_name"], pdf["tag_line"], pdf["part"]):
+            k = (nk, tk)
+            if cur is None or cur["puuid"] != pu:
+                if cur is not None:
+                    close(cur)
+                cur = dict(puuid=pu, part=int(part), first=k, last=k)
+                out.append(row(pu, int(part), t, k, n, g, "pending", first=k))
+                continue
+            if k != cur["last"]:
+                out.append(row(pu, int(part), t, k, n, g, "start"))
+            cur["last"] = k
+        if len(out) >= 10000:
+            yield pd.DataFrame(out, columns=_PERIOD_COLS)
+            out = []
+    if cur is not None:
+        close(cur)
+    if out:
+        yield pd.DataFrame(out, columns=_PERIOD_COLS)
+
+
+_PERIOD_COLS = ["puuid", "part", "observed_at", "nk", "tk", "game_name", "tag_line", "state",
+                "first_nk", "first_tk", "last_nk", "last_tk"]
+
+
+def _pending_starts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For one puuid: which segments' first rows start a period (key differs from the
+    previous segment's last key, or no previous segment)."""
+    pdf = pdf.sort_values("part")
+    prev, out = None, []
+    for s in pdf.itertuples(index=False):
+        first = (s.first_nk, s.first_tk)
+        out.append(dict(puuid=s.puuid, part=int(s.part), starts=prev is None or first != prev))
+        prev = (s.last_nk, s.last_tk)
+    return pd.DataFrame(out)
+
+
+def name_periods(obs: DataFrame) -> DataFrame:
+    """obs: puuid, observed_at, nk, tk (name and tag keys), game_name, tag_line; one row per
+    (puuid, observed_at, nk, tk). Returns the rows that start a name period."""
+    n = obs.sparkSession.sparkContext.defaultParallelism
+    n = max(n, int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    order = ["puuid", "observed_at", "nk", "tk"]
+    ranged = (obs.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("part", F.spark_partition_id()))
+    rows = ranged.mapInPandas(_period_rows, _PERIOD_ROWS).persist()
+    decided = rows.where(F.col("state") == "segment").groupBy("puuid").applyInPandas(
+        _pending_starts, "puuid string, part int, starts boolean")
+    pending = rows.where(F.col("state") == "pending").join(decided, ["puuid", "part"]).where("starts")
+    starts = rows.where(F.col("state") == "start")
+    cols = ["puuid", "observed_at", "nk", "tk", "game_name", "tag_line"]
+    return starts.select(*cols).unionByName(pending.select(*cols))

@@ -263,3 +263,23 @@ def test_join_queue_definitions_and_restricted_deletes(spark, base):
     fk = {(r.relation, r.child_key): r.rows for r in wh.check_foreign_keys(spark, base).collect()}
     want_fk = {("match_queue", str(k)): v for k, v in per_queue.items() if k not in latest}
     assert fk == want_fk
+
+
+def test_name_periods_with_one_hot_puuid(spark):
+    from matchlens.operators import ordered
+    # Made-up observations: one puuid with most rows and a rename every 250 rows.
+    rows, t0 = [], dt.datetime(2025, 1, 1)
+    for i in range(3000):
+        name = f"name{(i // 250) % 3}"
+        rows.append(("HOT", t0 + dt.timedelta(minutes=i), name, "tw2", name, "tw2"))
+    for i in range(300):
+        rows.append((f"P{i % 7}", t0 + dt.timedelta(hours=i), f"n{i // 50}", "x", f"N{i // 50}", "x"))
+    obs = spark.createDataFrame(rows, "puuid string, observed_at timestamp_ntz, nk string, tk string, "
+                                      "game_name string, tag_line string")
+    got = {(r.puuid, r.observed_at) for r in ordered.name_periods(obs).collect()}
+    want, prev = set(), {}
+    for pu, t, nk, tk, _, _ in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3])):
+        if prev.get(pu) != (nk, tk):
+            want.add((pu, t))
+        prev[pu] = (nk, tk)
+    assert got == want
