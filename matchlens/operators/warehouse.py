@@ -31,7 +31,11 @@ class Normalized:
 
 
 def normalize(documents: DataFrame, players: DataFrame) -> Normalized:
-    rows = D.chosen_rows(documents)
+    return normalize_rows(D.chosen_rows(documents), players)
+
+
+def normalize_rows(rows: DataFrame, players: DataFrame) -> Normalized:
+    """The same from the chosen fetch's rows (see documents.chosen_rows)."""
     accepted_flag = (F.col("parsed") & F.col("game_start_ms").isNotNull()
                      & F.col("queue_id").isNotNull())
     # One row per match: the element in slot 1, or the single row of a
