@@ -1,9 +1,11 @@
-"""Connected components of an edge list by iterative minimum-label propagation.
-
-Each round joins the edges with the current labels and keeps, per node, the
-smallest label seen among itself and its neighbours. Labels are checkpointed
-every round (to the folder named by spark.checkpoint.dir), so the lineage
-stays one round deep and a lost executor recomputes at most one round.
+"""Connected components of an edge list by minimum-label propagation with pointer jumping.
+
+Each round (1) gives every node the smallest label among itself and its
+neighbours and (2) replaces a node's label by its label's own label (labels
+are node names of the same component), which shortens long chains
+geometrically. The labels are checkpointed every round (to the folder named
+by spark.checkpoint.dir), so the lineage stays one round deep and a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -23,15 +25,17 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     e = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     e = e.distinct().checkpoint()
     labels = e.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = labels.checkpoint()
     for _ in range(max_rounds):
-        proposed = (e.join(labels, e.src == labels.node).select(F.col("dst").alias("node"), "component")
-                    .unionByName(labels)
-                    .groupBy("node").agg(F.min("component").alias("component")))
-        proposed = proposed.checkpoint()
-        changed = (proposed.join(labels.withColumnRenamed("component", "_old"), "node")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = proposed
-        if changed == 0:
+        prop = (e.join(labels, e.src == labels.node).select(F.col("dst").alias("node"), "component")
+                .unionByName(labels)
+                .groupBy("node").agg(F.min("component").alias("component")))
+        hop = prop.select(F.col("node").alias("_l"), F.col("component").alias("_ll"))
+        jumped = prop.join(hop, prop.component == hop._l, "left").select(
+            "node", F.least("component", F.coalesce("_ll", "component")).alias("component"))
+        new = (jumped.join(labels.withColumnRenamed("component", "_old"), "node")
+               .withColumn("_changed", F.col("component") != F.col("_old")).drop("_old")
+               .checkpoint())
+        labels = new.select("node", "component")
+        if new.where(F.col("_changed")).limit(1).count() == 0:
             return labels
     raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
