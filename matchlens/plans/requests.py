@@ -9,7 +9,7 @@ from ..functions.labels import classify_status
 from ..functions.text import format_riot_id
 from ..operators import documents as D
 from ..operators import validation as V
-from ..operators.lookup import (MAX_PAGE, listed_matches, recent_match_ids, resolve_puuids,
+from ..operators.lookup import (MAX_PAGE, recent_match_ids, resolve_puuids,
                                 resolve_riot_ids)
 from ..operators.summaries import (SUMMARY_COLUMNS, SummaryResult, require_all_resolved,
                                    summarise, summaries_envelope, summarise_ids, team_requests,
