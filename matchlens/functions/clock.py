@@ -25,9 +25,23 @@ def utc_from_ms(ms: Column) -> Column:
     )
 
 
+def micros_from_utc(ts: Column) -> Column:
+    """UTC wall time (TIMESTAMP_NTZ) -> epoch microseconds.
+
+    Built from zone-free parts (days since the epoch, hour, minute, seconds
+    with fraction) because a timestamp difference on TIMESTAMP_NTZ is shifted
+    for wall times inside the session zone's daylight-saving gap.
+    """
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    secs = F.date_part(F.lit("SECOND"), ts)
+    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000)
+            + (secs * F.lit(1_000_000)).cast("long"))
+
+
 def ms_from_utc(ts: Column) -> Column:
-    """UTC wall time (TIMESTAMP_NTZ) -> epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), ts)
+    """UTC wall time (TIMESTAMP_NTZ) -> epoch milliseconds (sub-millisecond part dropped)."""
+    return F.floor(micros_from_utc(ts) / F.lit(1000)).cast("long")
 
 
 def local_time(ts_utc: Column) -> Column:
@@ -52,3 +66,9 @@ def local_game_date(ms: Column) -> Column:
     """
     local = local_time(utc_from_ms(ms))
     return F.translate(F.substring(local.cast("string"), 1, 19), "-", "/")
+
+
+def truncate_hour(ts_utc: Column) -> Column:
+    """UTC wall time truncated to the hour, still TIMESTAMP_NTZ and zone-independent."""
+    ms = ms_from_utc(ts_utc)
+    return utc_from_ms(F.floor(ms / F.lit(3600000)) * F.lit(3600000))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.clock import local_date, local_month
+from ..functions.clock import local_date, local_month, micros_from_utc
 from ..functions.labels import queue_label
 
 
@@ -136,7 +136,7 @@ def win_streaks(facts: DataFrame) -> DataFrame:
 def play_sessions(facts: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     w = Window.partitionBy("player_id").orderBy("game_date", "match_id")
     prev = F.lag("game_date").over(w)
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col("game_date"))
+    gap = micros_from_utc(F.col("game_date")) - micros_from_utc(prev)
     s = (facts.select("player_id", "game_date", "match_id", "win")
          .withColumn("_new", F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
          .withColumn("session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))

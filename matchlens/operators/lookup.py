@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.clock import ms_from_utc
+from ..functions.clock import micros_from_utc
 from ..functions.text import format_riot_id, name_key
 
 # Largest page a valid match-list request can ask for; a literal bound lets the
@@ -26,7 +26,7 @@ def account_by_riot_id(accounts: DataFrame) -> DataFrame:
         accounts.where(F.col("game_name").isNotNull() & F.col("tag_line").isNotNull())
         .select(name_key(F.col("game_name")).alias("name_key"),
                 name_key(F.col("tag_line")).alias("tag_key"),
-                "puuid", (-ms_from_utc(F.col("observed_at"))).alias("_neg_ms"))
+                "puuid", (-micros_from_utc(F.col("observed_at"))).alias("_neg_ms"))
         .groupBy("name_key", "tag_key")
         .agg(F.min_by("puuid", F.struct("_neg_ms", "puuid")).alias("resolved_puuid"))
     )
@@ -49,7 +49,7 @@ def resolve_riot_ids(requests: DataFrame, accounts: DataFrame,
 def account_by_puuid(accounts: DataFrame) -> DataFrame:
     """One row per puuid: the Riot ID observed last (ties: greatest name, tag; nulls lowest)."""
     order = F.struct(
-        ms_from_utc(F.col("observed_at")).alias("ms"),
+        F.col("observed_at").alias("ms"),
         F.col("game_name").isNotNull().alias("n1"), F.col("game_name").alias("n2"),
         F.col("tag_line").isNotNull().alias("t1"), F.col("tag_line").alias("t2"))
     return (

@@ -38,7 +38,7 @@ def import_matches(spark: SparkSession, documents: DataFrame, players: DataFrame
         matches = matches.join(spark.read.schema(MATCH_SCHEMA).parquet(matches_path).select("match_id"),
                                "match_id", "left_anti")
     # Sorting each task's rows by month keeps one open file per task at a time.
-    (facts.withColumn("month", F.date_format(F.col("game_date"), "yyyy-MM"))
+    (facts.withColumn("month", F.substring(F.col("game_date").cast("string"), 1, 7))
      .sortWithinPartitions("month")
      .write.mode("append").partitionBy("month").parquet(facts_path))
     matches.write.mode("append").parquet(matches_path)

@@ -86,3 +86,37 @@ def test_unknown_kind_is_rejected(spark):
                                "match_id string, count int")
     r = V.validate_requests(df).first()
     assert not r.valid and r.errors == {"Kind": ["unknown kind"]}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_truncate_hour_is_ntz_and_zone_free(spark, zone):
+    import datetime as dt
+    from matchlens.functions.clock import truncate_hour
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 45, 1),)], "t timestamp_ntz").select(
+            truncate_hour(F.col("t")).alias("h"))
+        assert df.schema["h"].dataType.simpleString() == "timestamp_ntz"
+        assert df.first().h == dt.datetime(2024, 3, 10, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
+def test_epoch_micros_ignore_session_zone_gaps(spark, zone):
+    import datetime as dt
+    from matchlens.functions.clock import micros_from_utc, ms_from_utc
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    values = [dt.datetime(2024, 3, 10, 2, 45, 1, 123456), dt.datetime(2024, 3, 31, 2, 30),
+              dt.datetime(1969, 12, 31, 23, 59, 59, 500000), dt.datetime(2025, 11, 2, 1, 30)]
+    try:
+        got = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz").select(
+            micros_from_utc(F.col("t")).alias("us"), ms_from_utc(F.col("t")).alias("ms")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    epoch = dt.datetime(1970, 1, 1)
+    for v, r in zip(values, got):
+        us = (v - epoch) // dt.timedelta(microseconds=1)
+        assert r.us == us and r.ms == us // 1000
