@@ -110,3 +110,19 @@ def test_member_batches_union_to_team_rows(spark, sf):
     whole = summarise(members.where(F.col("request_id").isin(ids)), t["accounts"], t["match_index"],
                       t["match_documents"], 10).rows
     assert sorted(map(tuple, union_batches(*batches).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_strict_team_run_aborts_on_unknown_member(spark, sf):
+    import datetime as dt
+
+    from matchlens.operators.summaries import (UnresolvedPlayerError, require_all_resolved, summarise,
+                                               team_requests)
+    from matchlens.sources.tables import SCHEMAS
+    t = {n: spark.read.schema(SCHEMAS[n]).parquet(f"{sf}/{n}.parquet") for n in ("accounts", "match_index", "match_documents")}
+    # A made-up roster row whose Riot ID no account has.
+    players = spark.createDataFrame([(1, "X" * 78, "Nobody Here", "0000", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1))],
+                                    SCHEMAS["players"])
+    res = summarise(team_requests(players, 10), t["accounts"], t["match_index"], t["match_documents"], 10)
+    assert res.rows.count() == 0
+    with pytest.raises(UnresolvedPlayerError):
+        require_all_resolved(res)
