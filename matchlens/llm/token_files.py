@@ -22,9 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from .word_tokens import WordTokenizer
 
-TOKENS_PER_SEGMENT = 1 << 20
+TOKENS_PER_SEGMENT = 1 << 18
 DOCS_PER_SEGMENT = 1 << 14
 BYTES_PER_SAMPLE = 64
+# Text that one task encodes: large, as it then meets most words again.
+BYTES_PER_TASK = 48 << 20
 
 
 def pack_ends(ends: np.ndarray) -> tuple[int, bytes, bytes]:
@@ -101,8 +103,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
         if names:
             yield closed()
 
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-     .repartitionByRange("doc").sortWithinPartitions("doc", "text").mapInArrow(run, fields)
+     .repartitionByRange(-(-size // BYTES_PER_TASK) or 1, "doc").sortWithinPartitions("doc", "text").mapInArrow(run, fields)
      .write.mode("errorifexists").parquet(path))
 
 

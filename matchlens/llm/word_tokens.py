@@ -1,14 +1,15 @@
-"""Encoding with a word-based tokenizer, each distinct word once."""
+"""Encoding with a word-based, byte-level tokenizer, each distinct word once."""
 
 from __future__ import annotations
 
-import json
 import re
 from array import array
 
 from tokenizers import Tokenizer
 
-CACHED = 300_000
+from .byte_bpe import CHARACTER
+
+CACHED = 200_000  # words, and as many runs
 # Letters that normalisation keeps as they are but for lower case, digits and
 # plain marks: their runs are encoded apart. An apostrophe can join letters.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -26,11 +27,9 @@ class WordTokenizer:
         # Two bytes hold an id if the vocabulary is small enough.
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.code = "H" if self.id_bytes == 2 else "I"
-        # For runs, which need neither normalising nor splitting, those slow steps are left out.
-        plain = json.loads(definition)
-        steps = [s for s in (plain["pre_tokenizer"] or {}).get("pretokenizers", []) if s["type"] != "Split"]
-        self.plain = Tokenizer.from_str(json.dumps(plain | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}))
-        self.plain.encode_special_tokens = True
+        # Runs need neither normalising nor splitting, so they go to the merges at once, as byte characters.
+        self.merges = self.tokenizer.model
+        self.characters = "".join(CHARACTER[b] for b in range(256))
         self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
 
@@ -40,7 +39,7 @@ class WordTokenizer:
         if ids is None:
             if len(self.runs) >= CACHED:
                 self.runs.clear()
-            self.runs[run] = ids = self.packed(self.plain.encode(run, add_special_tokens=False).ids)
+            self.runs[run] = ids = self.packed([t.id for t in self.merges.tokenize(run.encode().decode("latin-1").translate(self.characters))])
         return ids
 
     def packed(self, ids: list[int]) -> bytes:
