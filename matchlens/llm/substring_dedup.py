@@ -9,26 +9,33 @@ sorted, and every window but those of the smallest document id is marked.
 A minimiser that is very frequent would fill its bucket. Counts of minimisers
 by hash slot come first; windows from overfull slots travel one by one to
 buckets of their own hash. Equal strings from one batch of documents are
-settled before the shuffle, so that many copies send few strings.
+settled before the shuffle, so that many copies send few strings. The rest
+travels in parcels: the strings of many buckets in one compressed piece.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from .texts import annotate, nested
+from .texts import ROWS_AT_ONCE, nested
 
 WINDOW = 13
 KMER = 3
 DOCS_AT_ONCE = 2048
 WORDS_AT_ONCE = 1 << 16
 DOCS_PER_SLOT = 4
+# Text whose strings share a partition; they take about three times as much.
+BYTES_PER_PART, LEAST_PARTS = 4 << 20, 64
 # Strings that a bucket may get from one slot; about 200 bytes of memory each.
 SLOT_LIMIT = 50_000
 
@@ -91,9 +98,14 @@ def overfull_slots(texts: DataFrame, slots: int, limit: int, window: int) -> np.
     return np.array([r.slot for r in counts.where(F.col("n") > limit).select("slot").collect()], np.uint64)
 
 
-def packed_strings(docs: DataFrame, slots: int, overfull: np.ndarray, window: int) -> DataFrame:
-    """docs: (text, doc, version). Super-k-mers with their bucket, and ranges settled already (packed is null)."""
-    fields = f"bucket bigint, packed binary, doc {docs.schema['doc'].dataType.simpleString()}, version bigint, start int, n int"
+def arrow_fields(fields: str) -> pa.Schema:
+    return to_arrow_schema(T.StructType.fromDDL(fields))
+
+
+def packed_strings(docs: DataFrame, slots: int, overfull: np.ndarray, window: int, parts: int) -> DataFrame:
+    """docs: (text, doc, version). Super-k-mers by bucket, sorted, and ranges settled already (packed is null)."""
+    fields = f"bucket int, packed binary, doc {docs.schema['doc'].dataType.simpleString()}, version bigint, start int, n int"
+    arrow = arrow_fields(fields)
 
     def strings(words: list[bytes]) -> Iterator[tuple[int, bytes, int, int]]:
         for first, part in pieces(words, window):
@@ -106,7 +118,7 @@ def packed_strings(docs: DataFrame, slots: int, overfull: np.ndarray, window: in
             text = b" ".join(part)
             ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
             starts = np.concatenate([[0], ends[:-1]])
-            for key, a, b, i, j in zip(keys[bounds[:-1]].view(np.int64).tolist(), starts[bounds[:-1]].tolist(),
+            for key, a, b, i, j in zip((keys[bounds[:-1]] >> np.uint64(33)).tolist(), starts[bounds[:-1]].tolist(),
                                        (ends[bounds[1:] + window - 2] - 1).tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 yield key, text[a:b], first + i, j - i
 
@@ -124,15 +136,30 @@ def packed_strings(docs: DataFrame, slots: int, overfull: np.ndarray, window: in
                         elif settled and settled[4] + settled[5] == start:
                             settled[5] += n
                         else:
-                            settled = [version, None, doc, version, start, n]
+                            settled = [version >> 1, None, doc, version, start, n]
                             out.append(settled)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(zip(*out, strict=True) if out else [[]] * 6, arrow, strict=True)], schema=arrow)
+                if out:
+                    yield from parcels(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), arrow, strict=True)], schema=arrow))
+
+    def parcels(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        part = rows.column(0).to_numpy().astype(np.int64) % parts
+        order = np.argsort(part, kind="stable")
+        rows, bounds = rows.take(pa.array(order)), runs(part[order])
+        sent = []
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, arrow, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as out:
+                out.write_batch(rows.slice(a, b - a))
+            sent.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(part[order][bounds[:-1]]), pa.array(sent, pa.binary())], ["part", "parcel"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel in batch.column(1):
+                yield from pa.ipc.open_stream(parcel.as_buffer())
 
-    from pyspark.sql import types as T
-    from pyspark.sql.pandas.types import to_arrow_schema
-    arrow = to_arrow_schema(T.StructType.fromDDL(fields))
-    return docs.mapInArrow(run, fields)
+    return (docs.mapInArrow(run, "part bigint, parcel binary").repartition(parts, "part").mapInArrow(unpack, fields)
+            .sortWithinPartitions("bucket", "packed", "doc"))
 
 
 def repeated(strings: list[tuple], window: int) -> Iterator[tuple]:
@@ -165,6 +192,7 @@ def repeated(strings: list[tuple], window: int) -> Iterator[tuple]:
 def repeated_windows(packed: DataFrame, window: int) -> DataFrame:
     """Ranges (doc, version, start, n) of windows that also start in a document with a smaller id."""
     fields = f"doc {packed.schema['doc'].dataType.simpleString()}, version bigint, start int, n int"
+    arrow = arrow_fields(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, held = None, []
@@ -191,15 +219,28 @@ def repeated_windows(packed: DataFrame, window: int) -> DataFrame:
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), arrow, strict=True)], schema=arrow)
 
-    from pyspark.sql import types as T
-    from pyspark.sql.pandas.types import to_arrow_schema
-    arrow = to_arrow_schema(T.StructType.fromDDL(fields))
-    return packed.repartition("bucket").sortWithinPartitions("bucket", "packed", "doc").mapInArrow(run, fields)
+    return packed.mapInArrow(run, fields)
+
+
+def squeezed(docs: DataFrame, text_col: str) -> DataFrame:
+    """Rows of docs as struct `row` without the text, which is compressed beside it, and the text's checksum `version`."""
+    rows = nested(docs).select("row", F.col(f"row.`{text_col}`").alias("text"))
+    rows = rows.select(F.col("row").withField(f"`{text_col}`", F.lit(None).cast("string")).alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    schema = T.StructType([rows.schema["row"], T.StructField("version", T.LongType()), T.StructField("text", T.BinaryType())])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor()
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(arrow.field(0).type), pa.array(map(crc32, texts), pa.int64()), pa.array(map(press.compress, texts))], schema=arrow)
+
+    return rows.mapInArrow(run, schema)
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
                     slot_limit: int = SLOT_LIMIT) -> DataFrame:
-    """Rows of docs as struct `row`, with `found`: n_words, n_removed and the kept words joined by one space.
+    """Rows of docs as struct `row`, its text null, with n_words, n_removed and `kept`, the kept words joined by one space.
 
     A word goes if it is covered by a window whose words also start in a
     document with a smaller id. Null texts have no words. Rows with the same
@@ -208,32 +249,34 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     keys = docs.select(F.col(text_col).cast("binary").alias("text"), F.col(id_col).alias("doc"),
                        F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("version")).where("doc is not null")
-    slots = 1 << max(10, (docs.count() // DOCS_PER_SLOT).bit_length())
+    n, size = keys.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    slots = 1 << max(10, (n // DOCS_PER_SLOT).bit_length())
     overfull = overfull_slots(keys.select("text"), slots, slot_limit, window)
-    marks = (repeated_windows(packed_strings(keys, slots, overfull, window), window)
+    marks = (repeated_windows(packed_strings(keys, slots, overfull, window, max(LEAST_PARTS, size // BYTES_PER_PART)), window)
              .groupBy("doc", "version").agg(F.collect_list(F.struct("start", "n")).alias("marks")))
-    version = F.crc32(F.coalesce(F.col(f"row.`{text_col}`"), F.lit("")).cast("binary"))
-    rows = nested(docs).join(marks, (F.col(f"row.`{id_col}`") == marks.doc) & (version == marks.version), "left").select(
-        "row", F.struct("marks").alias("found"))
-
-    def make():
-        def compute(texts, before):
-            out = []
-            for text, found in zip(texts, before, strict=True):
-                words = text.split()
-                keep = np.ones(len(words), bool)
-                for m in found["marks"] or []:
-                    keep[m["start"]:m["start"] + m["n"] + window - 1] = False
-                kept = [words[i] for i in np.flatnonzero(keep).tolist()] if found["marks"] else words
-                out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            return out
-        return compute
-
-    return annotate(rows, text_col, "n_words bigint, n_removed bigint, kept string", make)
+    rows = squeezed(docs, text_col)
+    rows = rows.join(marks, (F.col(f"row.`{id_col}`") == marks.doc) & (rows.version == marks.version), "left").select("row", "text", "marks")
+    schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL("n_words bigint, n_removed bigint, kept string")])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdDecompressor()
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch, out = whole.slice(at, ROWS_AT_ONCE), []
+                for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                    words = press.decompress(text).split()
+                    keep = np.ones(len(words), bool)
+                    for m in found or []:
+                        keep[m["start"]:m["start"] + m["n"] + window - 1] = False
+                    kept = list(compress(words, keep.tolist())) if found else words
+                    out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).cast(arrow.field(0).type), *(pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), list(arrow)[1:], strict=True))], schema=arrow)
+
+    return rows.mapInArrow(run, schema)
 
 
 def repeated_passage_report(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Per document: words, removed words and the digest of the kept words."""
     return remove_repeated(docs.select(id_col, "text"), id_col).select(
-        F.col(f"row.{id_col}").alias(id_col), "found.n_words", "found.n_removed",
-        F.sha2(F.col("found.kept").cast("binary"), 256).alias("kept_sha256"))
+        F.col(f"row.{id_col}").alias(id_col), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
