@@ -84,19 +84,6 @@ MATCH_FIELDS = ["parsed", "game_start_ms", "queue_id", "game_duration", "has_par
 ELEMENT_FIELDS = [n for n, _ in _participant_fields("e")]
 
 
-def _parallelism(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
-def under_split(df: DataFrame) -> bool:
-    """True when a scan yields fewer partitions than the session's parallelism.
-
-    Parsing is the expensive step; a table landed as a few large files would
-    otherwise be parsed by a few tasks. A well-split input is left alone.
-    """
-    return df.rdd.getNumPartitions() < _parallelism(df)
-
-
 def copy_rows(documents: DataFrame) -> DataFrame:
     """Every fetch with a non-null payload, parsed and exploded where it is read.
 
@@ -129,11 +116,8 @@ def chosen_rows(documents: DataFrame, wanted_ids: DataFrame | None = None) -> Da
     documents are first restricted to those ids (a semi-join that adaptive
     execution broadcasts when the id list is small).
     """
-    spread = under_split(documents)
     if wanted_ids is not None:
         documents = documents.join(wanted_ids.select("match_id").distinct(), "match_id", "left_semi")
-    if spread:
-        documents = documents.repartition(_parallelism(documents))
     rows = copy_rows(documents)
     latest = rows.withColumn("_latest", F.max("fetched_at").over(Window.partitionBy("match_id")))
     latest = latest.where(F.col("fetched_at") == F.col("_latest")).drop("_latest")

@@ -58,7 +58,7 @@ def champion_dimension(chosen: DataFrame) -> DataFrame:
         "try_variant_get(doc, '$.data', 'map<string, variant>')")).alias("_k", "e"))
     key_txt = F.expr(J.strict_string("e", "$.key"))
     digits = key_txt.rlike(r"^[0-9]+\z")
-    key_num = F.when(digits & (F.length(key_txt) <= 10), F.expr(
+    key_num = F.when(digits, F.expr(
         "try_cast(try_variant_get(e, '$.key', 'string') AS BIGINT)"))
     return entries.where(digits & key_num.isNotNull() & (key_num <= INT_MAX)).select(
         "version", "lang", key_num.cast("int").alias("champion_key"),
@@ -75,7 +75,7 @@ def listing_positions(static_versions: DataFrame, listing_id: int) -> DataFrame:
 
 def version_diff(dim: DataFrame, positions: DataFrame) -> DataFrame:
     """Champion changes between consecutive listed versions that both have dimension rows."""
-    have = dim.select("lang", "version").distinct().join(F.broadcast(positions), "version")
+    have = dim.select("lang", "version").distinct().join(positions, "version")
     w = Window.partitionBy("lang").orderBy(F.col("pos").desc())
     pairs = have.withColumn("to_version", F.lead("version").over(w)).where(
         F.col("to_version").isNotNull()).select("lang", F.col("version").alias("from_version"), "to_version")

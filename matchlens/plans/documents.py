@@ -97,7 +97,7 @@ def join_queue_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
          .agg(F.max_by(F.struct("name", "description"), "updated_at").alias("d"))
          .select("queue_id", F.col("d.name").alias("q_name"), F.col("d.description").alias("description")))
     m = D.match_rows(t.match_documents).where(F.col("queue_id").isNotNull())
-    j = m.select("match_id", "queue_id").join(F.broadcast(q), "queue_id", "left")
+    j = m.select("match_id", "queue_id").join(q, "queue_id", "left")
     return j.select(
         "match_id", "queue_id",
         F.coalesce(F.col("q_name"), queue_label(F.col("queue_id"))).alias("queue_name"),

@@ -116,7 +116,7 @@ def champion_names(static_files: DataFrame, static_versions: DataFrame, lang: st
     """(champion_key, name) from the newest listed version that has the key."""
     dim = S.champion_dimension(S.chosen_files(static_files)).where(F.col("lang") == lang)
     pos = S.listing_positions(static_versions, listing_id)
-    j = dim.join(F.broadcast(pos), "version")
+    j = dim.join(pos, "version")
     return j.groupBy("champion_key").agg(F.min_by("name", "pos").alias("name"))
 
 
@@ -131,6 +131,6 @@ def champion_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("win")).cast("long").alias("wins"),
         kda(F.col("kills"), F.col("deaths"), F.col("assists")).alias("kda"))
     names = champion_names(t.static_files, t.static_versions)
-    return stats.join(F.broadcast(names), "champion_key", "left").select(
+    return stats.join(names, "champion_key", "left").select(
         "champion_key", "name", "games", "wins",
         (F.col("wins") / F.col("games")).cast("double").alias("win_rate"), "kda")

@@ -42,10 +42,13 @@ def import_matches(spark: SparkSession, documents: DataFrame, players: DataFrame
      .sortWithinPartitions("month")
      .write.mode("append").partitionBy("month").parquet(facts_path))
     matches.write.mode("append").parquet(matches_path)
-    n.rejects.write.mode("overwrite").parquet(rejects_path)
+    rejects = n.rejects
+    if path_exists(spark, rejects_path):
+        rejects = rejects.subtract(spark.read.schema(rejects.schema).parquet(rejects_path))
+    rejects.write.mode("append").parquet(rejects_path)
     return Normalized(spark.read.schema(MATCH_SCHEMA).parquet(matches_path),
-                      spark.read.parquet(facts_path).select(*FACT_COLUMNS),
-                      spark.read.parquet(rejects_path))
+                      spark.read.schema(FACT_SCHEMA).parquet(facts_path).select(*FACT_COLUMNS),
+                      spark.read.schema(n.rejects.schema).parquet(rejects_path))
 
 
 def normalize_matches(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
@@ -125,7 +128,7 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orphans: match -> queue, fact -> match, fact -> player."""
     t = Tables(spark, base_dir)
     n = normalize(t.match_documents, t.players)
-    queues = F.broadcast(t.queue_definitions.select("queue_id").distinct())
+    queues = t.queue_definitions.select("queue_id").distinct()
     mq = (n.matches.join(queues, "queue_id", "left_anti")
           .groupBy(F.col("queue_id").cast("string").alias("child_key"))
           .agg(F.count("*").alias("rows")).withColumn("relation", F.lit("match_queue")))
