@@ -26,6 +26,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # Natural logarithm of how many times likelier random must be than ordinary.
 MARGIN = 12.0
+# Weight of the overall character frequencies in each model, as a number of characters.
+PRIOR = len(ALPHABET)
 SAMPLE_DOCS = 2000
 FOUND = "spans array<struct<kind:string,start:int,end:int>>"
 
@@ -42,11 +44,14 @@ def pattern_spans(text: str, patterns: dict) -> list[tuple[str, int, int]]:
 
 def train(samples: list[tuple[str, int]]) -> np.ndarray:
     """Log-likelihood ratio of each character after each (or at the start), random (1) against ordinary (0)."""
-    counts = np.ones((2, len(ALPHABET) + 1, len(ALPHABET)))
+    counts = np.zeros((2, len(ALPHABET) + 1, len(ALPHABET)))
     at = {c: i for i, c in enumerate(ALPHABET)}
     for text, label in samples:
         codes = [at[c] for c in text if c in at]
         np.add.at(counts[label], ([len(ALPHABET), *codes[:-1]][:len(codes)], codes), 1)
+    # What follows a rare character is judged by how frequent each character is anywhere.
+    overall = counts.sum(axis=1, keepdims=True) + 1
+    counts += PRIOR * overall / overall.sum(axis=2, keepdims=True)
     rates = np.log(counts / counts.sum(axis=2, keepdims=True))
     return rates[1] - rates[0]
 
