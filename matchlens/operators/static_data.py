@@ -77,8 +77,9 @@ def version_diff(dim: DataFrame, positions: DataFrame) -> DataFrame:
     """Champion changes between consecutive listed versions that both have dimension rows."""
     have = dim.select("lang", "version").distinct().join(positions, "version")
     w = Window.partitionBy("lang").orderBy(F.col("pos").desc())
-    pairs = have.withColumn("to_version", F.lead("version").over(w)).where(
-        F.col("to_version").isNotNull()).select("lang", F.col("version").alias("from_version"), "to_version")
+    # A listed version without rows separates its neighbours: they are not compared.
+    pairs = have.withColumn("to_version", F.lead("version").over(w)).withColumn("to_pos", F.lead("pos").over(w)).where(
+        F.col("to_pos") == F.col("pos") - 1).select("lang", F.col("version").alias("from_version"), "to_version")
     old = dim.select("lang", F.col("version").alias("from_version"), "champion_key",
                      F.col("name").alias("old_name"), F.lit(True).alias("_in_old"))
     new = dim.select("lang", F.col("version").alias("to_version"), "champion_key",

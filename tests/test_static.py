@@ -5,6 +5,7 @@ import json
 import pandas as pd
 import pytest
 
+from matchlens.operators.static_data import version_diff
 from matchlens.plans import static
 
 from .test_documents_brute import _pdf
@@ -98,3 +99,11 @@ def test_version_diff_and_champion_names(spark, base):
                     want.append((lang, old, new, k, "renamed", a[k], b[k]))
     got = sorted(tuple(r) for r in static.static_version_diff(spark, base).collect())
     assert got == sorted(want)
+
+
+def test_version_diff_does_not_bridge_a_version_without_rows(spark):
+    dim = spark.createDataFrame([("1", "en", 7, "a"), ("3", "en", 7, "b"), ("4", "en", 7, "c")],
+                                "version string, lang string, champion_key int, name string")
+    listed = spark.createDataFrame([("4", 1), ("3", 2), ("2", 3), ("1", 4)], "version string, pos int")
+    got = [(r.from_version, r.to_version, r.change) for r in version_diff(dim, listed).collect()]
+    assert got == [("3", "4", "renamed")]
