@@ -10,17 +10,20 @@ A minimiser that is very frequent would fill its bucket. Counts of minimisers
 by hash slot come first; windows from overfull slots travel one by one to
 buckets of their own hash. Equal strings from one batch of documents are
 settled before the shuffle, so that many copies send few strings. The rest
-travels in parcels: the strings of many buckets in one compressed piece.
+travels in parcels: the strings of many buckets in one compressed piece. They
+are opened one part of the buckets at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, groupby, islice
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +37,10 @@ KMER = 3
 DOCS_AT_ONCE = 2048
 WORDS_AT_ONCE = 1 << 16
 DOCS_PER_SLOT = 4
-# Text whose strings share a partition; they take about three times as much.
+# Text whose strings share a part of the buckets; they take about three times as much.
 BYTES_PER_PART, LEAST_PARTS = 4 << 20, 64
+# Strings of a part that may gather before equal ones are settled.
+BYTES_GATHERED = 32 << 20
 # Strings that a bucket may get from one slot; about 200 bytes of memory each.
 SLOT_LIMIT = 50_000
 
@@ -102,10 +107,13 @@ def arrow_fields(fields: str) -> pa.Schema:
     return to_arrow_schema(T.StructType.fromDDL(fields))
 
 
+def string_fields(doc_type: T.DataType) -> pa.Schema:
+    return arrow_fields(f"bucket int, packed binary, doc {doc_type.simpleString()}, version bigint, start int, n int")
+
+
 def packed_strings(docs: DataFrame, slots: int, overfull: np.ndarray, window: int, parts: int) -> DataFrame:
-    """docs: (text, doc, version). Super-k-mers by bucket, sorted, and ranges settled already (packed is null)."""
-    fields = f"bucket int, packed binary, doc {docs.schema['doc'].dataType.simpleString()}, version bigint, start int, n int"
-    arrow = arrow_fields(fields)
+    """docs: (text, doc, version). Parcels by part, of super-k-mers and of ranges settled already (packed is null)."""
+    arrow = string_fields(docs.schema["doc"].dataType)
 
     def strings(words: list[bytes]) -> Iterator[tuple[int, bytes, int, int]]:
         for first, part in pieces(words, window):
@@ -145,21 +153,11 @@ def packed_strings(docs: DataFrame, slots: int, overfull: np.ndarray, window: in
         part = rows.column(0).to_numpy().astype(np.int64) % parts
         order = np.argsort(part, kind="stable")
         rows, bounds = rows.take(pa.array(order)), runs(part[order])
-        sent = []
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, arrow, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as out:
-                out.write_batch(rows.slice(a, b - a))
-            sent.append(sink.getvalue().to_pybytes())
+        press = zstandard.ZstdCompressor()
+        sent = [press.compress(rows.slice(a, b - a).serialize()) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array(part[order][bounds[:-1]]), pa.array(sent, pa.binary())], ["part", "parcel"])
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for parcel in batch.column(1):
-                yield from pa.ipc.open_stream(parcel.as_buffer())
-
-    return (docs.mapInArrow(run, "part bigint, parcel binary").repartition(parts, "part").mapInArrow(unpack, fields)
-            .sortWithinPartitions("bucket", "packed", "doc"))
+    return docs.mapInArrow(run, "part bigint, parcel binary").repartition(parts, "part").sortWithinPartitions("part")
 
 
 def repeated(strings: list[tuple], window: int) -> Iterator[tuple]:
@@ -189,37 +187,52 @@ def repeated(strings: list[tuple], window: int) -> Iterator[tuple]:
         yield (*strings[run[0]][1:3], strings[run[0]][3] + run[1], run[2] - run[1])
 
 
-def repeated_windows(packed: DataFrame, window: int) -> DataFrame:
+def settled(strings: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The strings by bucket without those that a smaller doc has too, and the latter."""
+    rows = pa.concat_batches(strings).sort_by([(c, "ascending") for c in ("bucket", "packed", "doc")])
+    text, doc = rows.column("packed"), rows.column("doc")
+    same = pc.fill_null(pc.equal(text[1:], text[:-1]), False).to_numpy(zero_copy_only=False)
+    least = np.arange(len(rows))
+    least[1:][same] = 0
+    again = pc.or_(pc.is_null(text), pc.not_equal(doc, doc.take(pa.array(np.maximum.accumulate(least)))))
+    return rows.filter(pc.invert(again)), rows.filter(again)
+
+
+def repeated_windows(parcels: DataFrame, doc_type: T.DataType, window: int) -> DataFrame:
     """Ranges (doc, version, start, n) of windows that also start in a document with a smaller id."""
-    fields = f"doc {packed.schema['doc'].dataType.simpleString()}, version bigint, start int, n int"
-    arrow = arrow_fields(fields)
+    fields = f"doc {doc_type.simpleString()}, version bigint, start int, n int"
+    arrow, packed = arrow_fields(fields), string_fields(doc_type)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, held = None, []
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        press = zstandard.ZstdDecompressor()
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            bounds = runs(keys).tolist()
-            columns = [batch.column(i).to_pylist() for i in range(1, 6)]
-            out: list[tuple] = []
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                if keys[a] != bucket:
-                    if len(held) > 1:
-                        out += repeated(held, window)
-                    bucket, held = keys[a], []
-                for text, doc, version, start, n in zip(*(c[a:b] for c in columns), strict=True):
-                    if text is None or held and held[-1][0] == text and held[-1][1] != doc:
-                        out.append((doc, version, start, n))  # the rows come sorted, so the string before has a smaller doc
-                    else:
-                        held.append((text, doc, version, start))
-            yield from ranges(out)
-        if len(held) > 1:
-            yield from ranges(list(repeated(held, window)))
-
-    def ranges(out: list[tuple]) -> Iterator[pa.RecordBatch]:
+            for part, parcel in zip(*batch.columns, strict=True):
+                yield part.as_py(), pa.ipc.read_record_batch(pa.py_buffer(press.decompress(parcel.as_buffer())), packed)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parcels in groupby(opened(batches), itemgetter(0)):
+            strings, size, most = [], 0, BYTES_GATHERED
+            for _, parcel in parcels:
+                strings.append(parcel)
+                size += parcel.nbytes
+                if size > most:
+                    rest, found = settled(strings)
+                    yield found.select(arrow.names)
+                    strings, size, most = [rest], rest.nbytes, 2 * rest.nbytes + BYTES_GATHERED
+            rest, found = settled(strings)
+            yield found.select(arrow.names)
+            yield from compared(rest)
+
+    def compared(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Ranges of windows that different strings of a bucket share."""
+        sizes = np.diff(runs(rows.column("bucket").to_numpy()))
+        rows, sizes = rows.filter(pa.array(np.repeat(sizes > 1, sizes))), sizes[sizes > 1]
+        strings = zip(*(rows.column(c).to_pylist() for c in ("packed", "doc", "version", "start")), strict=True)
+        out = [found for n in sizes.tolist() for found in repeated(list(islice(strings, n)), window)]
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), arrow, strict=True)], schema=arrow)
 
-    return packed.mapInArrow(run, fields)
+    return parcels.mapInArrow(run, fields)
 
 
 def squeezed(docs: DataFrame, text_col: str) -> DataFrame:
@@ -252,7 +265,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     n, size = keys.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     slots = 1 << max(10, (n // DOCS_PER_SLOT).bit_length())
     overfull = overfull_slots(keys.select("text"), slots, slot_limit, window)
-    marks = (repeated_windows(packed_strings(keys, slots, overfull, window, max(LEAST_PARTS, size // BYTES_PER_PART)), window)
+    parcels = packed_strings(keys, slots, overfull, window, max(LEAST_PARTS, size // BYTES_PER_PART))
+    marks = (repeated_windows(parcels, keys.schema["doc"].dataType, window)
              .groupBy("doc", "version").agg(F.collect_list(F.struct("start", "n")).alias("marks")))
     rows = squeezed(docs, text_col)
     rows = rows.join(marks, (F.col(f"row.`{id_col}`") == marks.doc) & (rows.version == marks.version), "left").select("row", "text", "marks")
