@@ -36,12 +36,13 @@ WINDOW = 13
 KMER = 3
 DOCS_AT_ONCE = 2048
 WORDS_AT_ONCE = 1 << 16
-DOCS_PER_SLOT = 4
+# Minimisers are counted by hash slot.
+SLOTS = 1 << 17
 # Text whose strings share a part of the buckets; they take about three times as much.
 BYTES_PER_PART, LEAST_PARTS = 4 << 20, 64
 # Strings of a part that may gather before equal ones are settled.
 BYTES_GATHERED = 32 << 20
-# Strings that a bucket may get from one slot; about 200 bytes of memory each.
+# Strings that a bucket may get beyond those of an average slot; about 200 bytes of memory each.
 SLOT_LIMIT = 50_000
 
 
@@ -87,20 +88,22 @@ def runs(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
-def overfull_slots(texts: DataFrame, slots: int, limit: int, window: int) -> np.ndarray:
-    """Slots of minimisers that more than `limit` strings would share; at most one for each `limit` strings."""
+def overfull_slots(texts: DataFrame, limit: int, window: int) -> np.ndarray:
+    """Slots of minimisers that share over `limit` strings more than the average slot."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty(0, np.uint64)]
             for text in batch.column(0).to_pylist():
                 for _, words in pieces((text or b"").split(), window):
                     keys = minimisers(word_hashes(words), window)
-                    found.append(keys[runs(keys)[:-1]] % np.uint64(slots))
+                    found.append(keys[runs(keys)[:-1]] % np.uint64(SLOTS))
             slot, n = np.unique(np.concatenate(found).astype(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n)], ["slot", "n"])
 
-    counts = texts.mapInArrow(run, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    return np.array([r.slot for r in counts.where(F.col("n") > limit).select("slot").collect()], np.uint64)
+    # At most one row for each slot.
+    counts = texts.mapInArrow(run, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    n = counts["n"].to_numpy()
+    return counts["slot"].to_numpy()[n > limit + n.sum() / SLOTS].astype(np.uint64)
 
 
 def arrow_fields(fields: str) -> pa.Schema:
@@ -111,7 +114,7 @@ def string_fields(doc_type: T.DataType) -> pa.Schema:
     return arrow_fields(f"bucket int, packed binary, doc {doc_type.simpleString()}, version bigint, start int, n int")
 
 
-def packed_strings(docs: DataFrame, slots: int, overfull: np.ndarray, window: int, parts: int) -> DataFrame:
+def packed_strings(docs: DataFrame, overfull: np.ndarray, window: int, parts: int) -> DataFrame:
     """docs: (text, doc, version). Parcels by part, of super-k-mers and of ranges settled already (packed is null)."""
     arrow = string_fields(docs.schema["doc"].dataType)
 
@@ -120,7 +123,7 @@ def packed_strings(docs: DataFrame, slots: int, overfull: np.ndarray, window: in
             hashes = word_hashes(part)
             keys = minimisers(hashes, window)
             if len(overfull):
-                alone = np.isin(keys % np.uint64(slots), overfull)
+                alone = np.isin(keys % np.uint64(SLOTS), overfull)
                 keys = np.where(alone, in_row(hashes, window), keys)
             bounds = runs(keys)
             text = b" ".join(part)
@@ -262,10 +265,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     keys = docs.select(F.col(text_col).cast("binary").alias("text"), F.col(id_col).alias("doc"),
                        F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("version")).where("doc is not null")
-    n, size = keys.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    slots = 1 << max(10, (n // DOCS_PER_SLOT).bit_length())
-    overfull = overfull_slots(keys.select("text"), slots, slot_limit, window)
-    parcels = packed_strings(keys, slots, overfull, window, max(LEAST_PARTS, size // BYTES_PER_PART))
+    size = keys.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    overfull = overfull_slots(keys.select("text"), slot_limit, window)
+    parcels = packed_strings(keys, overfull, window, max(LEAST_PARTS, size // BYTES_PER_PART))
     marks = (repeated_windows(parcels, keys.schema["doc"].dataType, window)
              .groupBy("doc", "version").agg(F.collect_list(F.struct("start", "n")).alias("marks")))
     rows = squeezed(docs, text_col)
