@@ -37,6 +37,31 @@ def player_stats(facts: DataFrame) -> DataFrame:
         F.avg(F.col("gold").cast("double")).alias("mean_gold"))
 
 
+def player_queue_stats(facts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Games, wins and KDA of each player by queue, to compare ranked and casual play."""
+    j = facts.join(matches.select("match_id", "queue_id"), "match_id")
+    return j.groupBy("player_id", "queue_id").agg(
+        F.count("*").alias("games"), F.count_if(F.col("win")).alias("wins"),
+        (F.count_if(F.col("win")) / F.count("*")).alias("win_rate"),
+        kda(F.col("kills"), F.col("deaths"), F.col("assists")).alias("kda")).select(
+        "player_id", "queue_id", queue_label(F.col("queue_id")).alias("game_mode"), "games", "wins", "win_rate", "kda")
+
+
+def champion_matchups(participants: DataFrame) -> DataFrame:
+    """Results of each champion against each other in the same position on opposite sides.
+
+    Pairs are made within one match and position, so their number is bounded
+    by the players of a match.
+    """
+    some = participants.where(F.col("ok") & (F.col("team_position") != "") & F.col("champion_id").isNotNull() & F.col("team_id").isNotNull())
+    a, b = (some.select("match_id", "team_position", F.struct("champion_id", "team_id", "win", "gold").alias(side)) for side in "ab")
+    pairs = a.join(b, ["match_id", "team_position"]).where("a.champion_id < b.champion_id AND a.team_id != b.team_id")
+    return pairs.groupBy("team_position", F.col("a.champion_id").alias("champion_a"), F.col("b.champion_id").alias("champion_b")).agg(
+        F.count("*").alias("games"), F.count_if(F.col("a.win")).alias("a_wins"),
+        (F.count_if(F.col("a.win")) / F.count("*")).alias("a_win_rate"),
+        F.avg(F.col("a.gold").cast("long") - F.col("b.gold").cast("long")).alias("mean_gold_lead"))
+
+
 def rank_players(facts: DataFrame) -> DataFrame:
     per = facts.groupBy("team_position", "player_id").agg(
         F.count("*").cast("long").alias("games"),

@@ -70,6 +70,15 @@ def player_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return FX.player_stats(normalized(spark, base_dir).facts)
 
 
+def player_queue_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    n = normalized(spark, base_dir)
+    return FX.player_queue_stats(n.facts, n.matches)
+
+
+def champion_matchups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FX.champion_matchups(D.participant_rows(read_table(spark, base_dir, "match_documents")))
+
+
 def rank_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return FX.rank_players(normalized(spark, base_dir).facts)
 

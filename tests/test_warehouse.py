@@ -125,3 +125,23 @@ def test_range_split_handles_one_hot_player(spark):
     for fast, ref in ((ordered.win_streaks(f), FX.win_streaks(f)),
                       (ordered.play_sessions(f, 7200), FX.play_sessions(f, 7200))):
         assert sorted(map(tuple, fast.select(*ref.columns).collect())) == sorted(map(tuple, ref.collect()))
+
+
+def test_queue_stats_add_up_to_player_stats(spark, base):
+    n, _ = _facts(spark, base)
+    by_queue = FX.player_queue_stats(n.facts, n.matches).toPandas()
+    assert not by_queue.duplicated(["player_id", "queue_id"]).any()
+    got = by_queue.groupby("player_id")[["games", "wins"]].sum()
+    want = FX.player_stats(n.facts).toPandas().set_index("player_id")[["games", "wins"]]
+    assert got.sort_index().equals(want.sort_index())
+
+
+def test_champion_matchups(spark):
+    # Made-up participants: one matchup twice, once with the sides listed the other way round.
+    rows = [("M1", "TOP", 7, 100, True, 900, True), ("M1", "TOP", 3, 200, False, 1000, True),
+            ("M2", "TOP", 3, 100, True, 1300, True), ("M2", "TOP", 7, 200, False, 1000, True),
+            ("M3", "TOP", 3, 100, True, 1, True), ("M3", "TOP", 7, 100, True, 1, True),
+            ("M3", "", 3, 100, True, 1, True), ("M3", "", 7, 200, True, 1, True),
+            ("M4", "TOP", 3, 100, True, 1, False), ("M4", "TOP", 7, 200, None, 1, True)]
+    p = spark.createDataFrame(rows, "match_id string, team_position string, champion_id int, team_id int, win boolean, gold int, ok boolean")
+    assert [tuple(r) for r in FX.champion_matchups(p).collect()] == [("TOP", 3, 7, 2, 1, 0.5, 200.0)]
