@@ -55,6 +55,23 @@ def test_write_roster_round_trip_and_refuses_existing(spark, sf, tmp_path):
         roster.write_roster(spark, sf, path=path)
 
 
+def test_refused_roster_reports_every_violation(spark, tmp_path):
+    """Made-up players: 150 share their puuid with another one, and 150 have too long a tag."""
+    now = F.lit("2024-01-01").cast("timestamp_ntz")
+    before = spark.range(450).select(F.col("id").alias("player_id"), F.concat(F.lit("p"), "id").alias("puuid"), F.concat(F.lit("n"), "id").alias("game_name"),
+                                     F.lit("tag").alias("tag_line"), now.alias("created_at"), now.alias("updated_at"))
+    after = before.withColumn("puuid", F.when(F.col("player_id") < 300, F.concat(F.lit("p"), (F.col("player_id") % 150).cast("string"))).otherwise(F.col("puuid"))
+                              ).withColumn("tag_line", F.when(F.col("player_id") >= 300, "much too long").otherwise("tag"))
+    queues = spark.createDataFrame([], SCHEMAS["queue_definitions"])
+    path = str(tmp_path / "refused")
+    with pytest.raises(roster.RosterCheckFailed) as failed:
+        roster.write_roster_snapshot(spark, before, after, queues, path)
+    found = spark.read.parquet(failed.value.path)
+    assert {r.key for r in found.where("constraint = 'players_puuid'").collect()} == {f"p{i}" for i in range(150)}
+    assert {r.row_key for r in found.where("violation = 'max_length'").collect()} == {str(i) for i in range(300, 450)}
+    assert found.count() == 300 and failed.value.path in str(failed.value) and not (tmp_path / "refused").exists()
+
+
 def test_roster_history_model(spark, base):
     p, c, a = (_pdf(spark, base, n) for n in ("players", "roster_changes", "accounts"))
     _, actions = roster_model.replay(p, c, a)
