@@ -1,4 +1,4 @@
-"""The operators applied to a folder of tables: documents, benchmark and labels, each as <name>.parquet."""
+"""The operators applied to a folder of tables: documents, benchmark, labels and conversations, each as <name>.parquet."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlens.session import new_work_path
 from matchlens.sources.tables import table_path
 
-from . import byte_bpe, decontamination, fingerprints, licences, line_dedup, secrets, simhash, substring_dedup, token_files, toxicity
+from . import (byte_bpe, conversation_trie, decontamination, fingerprints, licences, line_dedup, periodic_runs, secrets, simhash,
+               substring_dedup, token_files, toxicity)
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -64,3 +65,11 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     return licences.licence_report(read(spark, base_dir, "documents"))
+
+
+def shared_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return conversation_trie.prefix_trie(read(spark, base_dir, "conversations"))
+
+
+def repeating_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return periodic_runs.run_report(read(spark, base_dir, "documents"))
