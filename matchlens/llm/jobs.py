@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlens.session import new_work_path
 from matchlens.sources.tables import table_path
 
-from . import (byte_bpe, conversation_trie, decontamination, fingerprints, licences, line_dedup, periodic_runs, secrets, simhash,
-               substring_dedup, token_files, toxicity)
+from . import (byte_bpe, conversation_trie, decontamination, fingerprints, language_model, licences, line_dedup, periodic_runs, secrets,
+               simhash, substring_dedup, token_files, toxicity)
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,7 @@ def shared_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeating_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return periodic_runs.run_report(read(spark, base_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return language_model.text_scores(read(spark, base_dir, "documents"))
