@@ -27,6 +27,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ UNITS = 1 + MODEL_WORDS + ENDINGS
 # Words whose counts each worker holds at most, at 18 bytes each.
 HEAD_WORDS = 1 << 18
 WIDTH, STEPS, RATE, NOISE, SHRINK = 32, 300, 0.03, 20.0, 1e-7
-ROWS_AT_ONCE = 1024
+# Text that a worker splits into words at once.
+BYTES_AT_ONCE = 2 << 20
 END = 0
 
 
@@ -57,16 +59,20 @@ def keys_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys, ends
 
 
-def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Rows whose values in a binary column add up to BYTES_AT_ONCE or little more; a longer value stands alone or ends its part."""
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
+        before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(cuts, cuts[1:], strict=False):
+            if stop > start:
+                yield batch.slice(start, stop - start)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """docs: (id, held_out, text). (word, ending, n, n_all): how often each word stands in the training texts, and in all."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
+        for part in parts(batches, "text"):
             words, numbers, lengths = word_numbers(part.column("text").to_pylist())
             train = np.repeat(~np.array(part.column("held_out").to_pylist(), bool), lengths)
             keys, ends = keys_of(words)
@@ -129,7 +135,7 @@ def encoded(docs: DataFrame, known: Counts) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = held.value
         end = np.log10(known.ends + 0.5)
-        for part in parts(batches):
+        for part in parts(batches, "text"):
             words, numbers, lengths = word_numbers(part.column("text").to_pylist())
             keys, ends = keys_of(words)
             at = np.minimum(np.searchsorted(known.words, keys), max(0, len(known.words) - 1))
@@ -168,7 +174,7 @@ def pair_counts(texts: DataFrame) -> np.ndarray:
     """How often each unit follows each other one in the training texts, over the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(UNITS * UNITS, np.int64)
-        for part in parts(batches):
+        for part in parts(batches, "units"):
             before, after = map(np.concatenate, zip(*map(pairs_of, part.column(0).to_pylist()), strict=True))
             total += np.bincount(before * UNITS + after, minlength=len(total))
         code = np.flatnonzero(total)
@@ -216,7 +222,7 @@ def unit_scores(texts: DataFrame, table: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = held.value
-        for part in parts(batches):
+        for part in parts(batches, "units"):
             sums = [float(table[pairs_of(u)].sum()) for u in part.column("units").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(sums, pa.float64())], [*kept, "modelled"])
 
