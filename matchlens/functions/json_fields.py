@@ -11,6 +11,26 @@ higher-order lambdas such as transform().
 from __future__ import annotations
 
 
+# A text is read as the first of two elements of an array. Whatever follows its
+# value, which the parser would pass over, leaves the array with other elements.
+def _framed(text: str) -> str:
+    return f"'[' || {text} || ',\"end\"]'"
+
+
+def document(text: str) -> str:
+    """VARIANT of a text that is one JSON value and repeats no key, else NULL."""
+    frame = f"try_parse_json({_framed(text)})"
+    return (f"transform(array({frame}), v -> IF(try_variant_get(v, '$[1]', 'string') = 'end' "
+            f"AND variant_get(v, '$[2]') IS NULL, variant_get(v, '$[0]'), NULL))[0]")
+
+
+def is_json(text: str) -> str:
+    """Whether a text is one JSON value, repeated keys allowed; FALSE for NULL."""
+    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    return (f"coalesce(transform(array(from_json({_framed(text)}, 'array<string>', {options})), "
+            f"a -> size(a) = 2 AND a[1] = 'end')[0], false)")
+
+
 def vtype(var: str, path: str) -> str:
     """Type tag of the value at path: 'BIGINT', 'STRING', 'VOID', ... or NULL if missing."""
     return f"schema_of_variant(variant_get({var}, '{path}'))"

@@ -1,7 +1,7 @@
 """Match documents: choose one fetch per match and read it strictly.
 
-Every fetch is parsed where it is read (try_parse_json into VARIANT; invalid
-text and repeated keys give null) and exploded into compact typed rows, one
+Every fetch is parsed where it is read (into VARIANT; invalid text, text after
+the document and repeated keys give null) and exploded into compact typed rows, one
 per participant element, before anything is shuffled. Choosing the latest
 fetch of each match then moves these rows, a small fraction of the raw JSON,
 instead of the payloads. Field reads are top-level expressions over the
@@ -22,6 +22,8 @@ from ..functions.clock import local_game_date, utc_from_ms
 from ..functions.labels import lane_label, queue_label
 
 INT_MAX = 2147483647
+# First and last millisecond of the years 1 to 9999.
+START_RANGE = (-62135596800000, 253402300799999)
 
 _P = "e"  # lambda variable for one participant element
 
@@ -92,7 +94,7 @@ def copy_rows(documents: DataFrame) -> DataFrame:
     array is empty. Match-level fields repeat on every row of the fetch.
     """
     doc = (documents.where(F.col("payload").isNotNull())
-           .select("match_id", "fetched_at", F.expr("try_parse_json(payload)").alias("doc")))
+           .select("match_id", "fetched_at", F.expr(J.document("payload")).alias("doc")))
     parsed = doc.select(
         "match_id", "fetched_at",
         F.col("doc").isNotNull().alias("parsed"),
@@ -195,16 +197,15 @@ def classify_pairs(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
                .when(p.isNull(), F.lit("absent"))
                .when(found, F.lit("found"))
                .otherwise(F.lit("malformed")))
-    malformed = (
-        ~F.col("parsed") | F.col("parts").isNull()
-        | (p.isNotNull() & ~found)
-        | (found & ~fields_ok(p))
-        | F.col("game_start_ms").isNull() | F.col("queue_id").isNull()
-        | (found & (cs_sum > INT_MAX))
+    # An absent player is told before the match's own fields are looked at.
+    unusable = (
+        ~fields_ok(p) | (cs_sum > INT_MAX) | F.col("queue_id").isNull()
+        | F.col("game_start_ms").isNull() | ~F.col("game_start_ms").between(*START_RANGE)
     )
     reason = (F.when(F.col("_landed").isNull(), F.lit("fetch_failed"))
-              .when(malformed, F.lit("malformed"))
-              .when(p.isNull(), F.lit("participant_absent")))
+              .when(~F.col("parsed") | F.col("parts").isNull() | (p.isNotNull() & ~found), F.lit("malformed"))
+              .when(p.isNull(), F.lit("participant_absent"))
+              .when(unusable, F.lit("malformed")))
     return (
         j.withColumn("outcome", outcome)
         .withColumn("slot", F.when(p.isNotNull(), p["slot"].cast("int")))

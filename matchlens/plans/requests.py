@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import json_fields as J
 from ..functions.clock import ms_from_utc
 from ..functions.labels import classify_status
 from ..functions.text import format_riot_id
@@ -332,7 +333,7 @@ def match_index_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tracked puuid: listed ids with a usable document, a null-only fetch, none, or bad JSON."""
     t = Tables(spark, base_dir)
     doc_state = t.match_documents.groupBy("match_id").agg(
-        F.max(F.expr("try_parse_json(payload) IS NOT NULL OR get_json_object(payload, '$') IS NOT NULL")).alias("usable"),
+        F.max(F.expr(J.is_json("payload"))).alias("usable"),
         F.max(F.col("payload").isNotNull()).alias("any_payload"))
     first = t.match_index.groupBy("puuid", "match_id").agg(
         F.max("game_start_ms").alias("ms"), F.min("listed_at").alias("first_listed"))

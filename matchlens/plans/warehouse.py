@@ -9,10 +9,10 @@ from ..functions.clock import local_month
 from ..operators import documents as D
 from ..operators import facts as FX
 from ..operators import ordered
-from ..operators.warehouse import FACT_COLUMNS, MATCH_COLUMNS, Normalized, normalize, side
+from ..operators.match_store import import_documents, match_store, stored_tables
+from ..operators.warehouse import MATCH_COLUMNS, Normalized, normalize, side
 from ..session import new_work_path
-from ..sources.store import path_exists
-from ..sources.tables import FACT_SCHEMA, MATCH_SCHEMA, Tables, read_table
+from ..sources.tables import Tables, read_table
 
 
 def normalized(spark: SparkSession, base_dir: str) -> Normalized:
@@ -20,35 +20,11 @@ def normalized(spark: SparkSession, base_dir: str) -> Normalized:
     return normalize(t.match_documents, t.players)
 
 
-def import_matches(spark: SparkSession, documents: DataFrame, players: DataFrame, store: str) -> Normalized:
-    """Append facts and matches not yet stored; re-import adds nothing.
-
-    Facts are partitioned by month of game_date. Each append is one Spark job
-    whose output is committed atomically, so a stopped run leaves either all
-    or none of its rows; running it again appends exactly what is missing.
-    """
-    n = normalize(documents, players)
-    facts_path, matches_path, rejects_path = f"{store}/match_players", f"{store}/matches", f"{store}/rejects"
-    facts = n.facts.select(*FACT_COLUMNS)
-    matches = n.matches.select(*MATCH_COLUMNS)
-    if path_exists(spark, facts_path):
-        facts = facts.join(spark.read.schema(FACT_SCHEMA).parquet(facts_path).select("match_id", "player_id"),
-                           ["match_id", "player_id"], "left_anti")
-    if path_exists(spark, matches_path):
-        matches = matches.join(spark.read.schema(MATCH_SCHEMA).parquet(matches_path).select("match_id"),
-                               "match_id", "left_anti")
-    # Sorting each task's rows by month keeps one open file per task at a time.
-    (facts.withColumn("month", F.substring(F.col("game_date").cast("string"), 1, 7))
-     .sortWithinPartitions("month")
-     .write.mode("append").partitionBy("month").parquet(facts_path))
-    matches.write.mode("append").parquet(matches_path)
-    rejects = n.rejects
-    if path_exists(spark, rejects_path):
-        rejects = rejects.subtract(spark.read.schema(rejects.schema).parquet(rejects_path))
-    rejects.write.mode("append").parquet(rejects_path)
-    return Normalized(spark.read.schema(MATCH_SCHEMA).parquet(matches_path),
-                      spark.read.schema(FACT_SCHEMA).parquet(facts_path).select(*FACT_COLUMNS),
-                      spark.read.schema(n.rejects.schema).parquet(rejects_path))
+def import_matches(spark: SparkSession, documents: DataFrame, players: DataFrame, path: str) -> Normalized:
+    """Merge documents into the match store at path and return its tables; see operators.match_store."""
+    store = match_store(spark, path)
+    import_documents(store, documents, players)
+    return stored_tables(store)
 
 
 def normalize_matches(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:

@@ -21,6 +21,10 @@ QUEUES = {400: "Normal Draft Pick（一般選角）", 420: "單雙積分 Solo/Du
           480: "一般(超速衝點)", 750: "Clash 盃"}
 
 
+# Years 1 to 9999 in milliseconds.
+START_RANGE = (-62135596800000, 253402300799999)
+
+
 class Dup(ValueError):
     pass
 
@@ -149,12 +153,12 @@ def classify(puuid, mid, chosen: dict):
         if p["puuid_state"] == "invalid" or (p["puuid_state"] == "string" and p["puuid"] == puuid):
             stop = p
             break
-    if m["game_start_ms"] is None or m["queue_id"] is None:
-        return "malformed", None
     if stop is None:
         return "participant_absent", None
     if stop["puuid_state"] != "string" or not stop["fields_ok"]:
         return "malformed", None
+    if m["game_start_ms"] is None or m["queue_id"] is None or not START_RANGE[0] <= m["game_start_ms"] <= START_RANGE[1]:
+        return "malformed", None
     if stop["lane_cs"] + stop["jungle_cs"] > INT32[1]:
         return "malformed", None
     s = dict(champion=stop["champion"] if stop["champion"] is not None else "", kills=stop["kills"],

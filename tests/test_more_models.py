@@ -80,6 +80,15 @@ def test_participant_anomalies_model(spark, base):
     assert got == want
 
 
+def _is_json(text):
+    """Repeated keys are allowed."""
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
 def test_match_index_coverage_model(spark, base):
     idx = _pdf(spark, base, "match_index")
     docs = _pdf(spark, base, "match_documents")
@@ -88,7 +97,7 @@ def test_match_index_coverage_model(spark, base):
         s = state.setdefault(r.match_id, [False, False])
         if r.payload is not None:
             s[0] = True
-            s[1] = s[1] or brute.parse(r.payload) is not brute.MISSING
+            s[1] = s[1] or _is_json(r.payload)
     want = {}
     first = idx.groupby(["puuid", "match_id"]).agg(ms=("game_start_ms", "max"), t=("listed_at", "min")).reset_index()
     for pu, g in first.groupby("puuid"):
