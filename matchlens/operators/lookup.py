@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import micros_from_utc
 from ..functions.text import format_riot_id, name_key
+from .hot_join import join_hot
 
 # Largest page a valid match-list request can ask for; a literal bound lets the
 # planner push a per-partition top-k below the shuffle (WindowGroupLimit).
@@ -36,13 +37,12 @@ def resolve_riot_ids(requests: DataFrame, accounts: DataFrame,
                      name_col: str = "game_name", tag_col: str = "tag_line") -> DataFrame:
     """Add resolved_puuid and found to each request row by its (name, tag) key.
 
-    Left join on the key; null names or tags never match. The hot player is
-    on the request side only, so AQE can split its partition in the join.
+    Left join on the key; null names or tags never match.
     """
     keys = account_by_riot_id(accounts)
     r = requests.withColumn("name_key", name_key(F.col(name_col))).withColumn(
         "tag_key", name_key(F.col(tag_col)))
-    out = r.join(keys, ["name_key", "tag_key"], "left").drop("name_key", "tag_key")
+    out = join_hot(r, keys, ["name_key", "tag_key"]).drop("name_key", "tag_key")
     return out.withColumn("found", F.col("resolved_puuid").isNotNull())
 
 
@@ -61,8 +61,7 @@ def account_by_puuid(accounts: DataFrame) -> DataFrame:
 
 def resolve_puuids(requests: DataFrame, accounts: DataFrame, puuid_col: str = "puuid") -> DataFrame:
     """Add riot_id and found to each request row by its exact puuid."""
-    acc = account_by_puuid(accounts).withColumnRenamed("puuid", "_acct_puuid")
-    out = requests.join(acc, F.col(puuid_col) == F.col("_acct_puuid"), "left").drop("_acct_puuid")
+    out = join_hot(requests, account_by_puuid(accounts).withColumnRenamed("puuid", puuid_col), [puuid_col])
     return out.withColumn("found", F.col("riot_id").isNotNull())
 
 
@@ -81,7 +80,7 @@ def ranked_listings(match_index: DataFrame, max_rank: int, puuids: DataFrame | N
     partition.
     """
     if puuids is not None:
-        match_index = match_index.join(puuids.select("puuid").distinct(), "puuid", "left_semi")
+        match_index = join_hot(match_index, puuids.select("puuid").distinct(), ["puuid"], "left_semi")
     w = Window.partitionBy("puuid").orderBy(F.col("game_start_ms").desc(), F.col("match_id").desc())
     return (
         listed_matches(match_index)
@@ -90,12 +89,11 @@ def ranked_listings(match_index: DataFrame, max_rank: int, puuids: DataFrame | N
     )
 
 
-def recent_match_ids(requests: DataFrame, match_index: DataFrame, puuid_col: str = "puuid",
-                     count_col: str = "effective_count", max_rank: int = MAX_PAGE,
-                     start: int = 0) -> DataFrame:
-    """Ranks start+1 .. start+N of each request's puuid listing (N per request)."""
+def recent_match_ids(requests: DataFrame, match_index: DataFrame, max_rank: int, puuid_col: str = "puuid",
+                     count_col: str = "effective_count", start: int = 0) -> DataFrame:
+    """Ranks start+1 .. start+N of each request's puuid listing (N per request, max_rank at most)."""
     wanted = requests.select(F.col(puuid_col).alias("puuid")).where(F.col("puuid").isNotNull())
     ranked = ranked_listings(match_index, max_rank + start, wanted)
     r = requests.withColumnRenamed(puuid_col, "puuid") if puuid_col != "puuid" else requests
-    j = r.join(ranked, "puuid", "inner")
+    j = join_hot(r, ranked, ["puuid"], "inner")
     return j.where((F.col("rank") > F.lit(start)) & (F.col("rank") <= F.col(count_col) + F.lit(start)))

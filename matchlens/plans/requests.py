@@ -14,9 +14,10 @@ from ..operators import validation as V
 from ..operators.lookup import (MAX_PAGE, recent_match_ids, resolve_puuids,
                                 resolve_riot_ids)
 from ..operators.summaries import (SUMMARY_COLUMNS, SummaryResult, require_all_resolved,
-                                   summarise, summaries_envelope, summarise_ids, team_requests,
-                                   team_totals, wanted_listings)
+                                   summarise, summaries_envelope, team_requests, team_totals, union_batches)
+from ..operators.summaries import batch_status as batch_status_of
 from ..session import new_work_path
+from ..sources.store import write_new
 from ..sources.tables import Tables, read_table
 
 TEAM_PAGE = 10
@@ -226,67 +227,52 @@ def export_summaries_json(spark: SparkSession, base_dir: str, out_path: str | No
 
 # ---- request batch ----------------------------------------------------------
 
-def serve_request_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+def serve_request_batch(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Validate a mixed batch, answer each request by its kind, one status per request.
 
-    Validation runs first and only valid requests reach a lookup. Work shared
-    by several kinds is done once: all name-based requests are resolved in one
-    join, and one ranked listing serves both match-list and summary requests.
+    Validation runs first and only valid requests reach a lookup. Below out, by
+    default a new folder below the shared one, `quarantine` gets the invalid
+    requests with their messages and `answers` a table for each kind, in which
+    a lookup that finds nothing has no row. Statuses are told from what was
+    written.
     """
     t = Tables(spark, base_dir)
-    v = V.validate_requests(t.requests).persist()
-    valid = v.where(F.col("valid"))
-
-    names = valid.where(F.col("kind").isin("puuid_lookup", "player_summaries")).select(
-        "request_id", "kind", "game_name", "tag_line",
-        V.effective_count(F.col("count")).alias("effective_count"))
-    resolved = resolve_riot_ids(names, t.accounts).persist()
-    a1 = resolved.where(F.col("kind") == "puuid_lookup").select(
-        "request_id", F.when(F.col("found"), 200).otherwise(404).alias("s"),
-        F.when(F.col("found"), 1).otherwise(0).cast("long").alias("n"))
-
-    puuid_reqs = valid.where(F.col("kind") == "riot_id_lookup").select("request_id", "puuid")
-    a2 = resolve_puuids(puuid_reqs, t.accounts).select(
-        "request_id", F.when(F.col("found"), 200).otherwise(404).alias("s"),
-        F.when(F.col("found"), 1).otherwise(0).cast("long").alias("n"))
-
-    summary_reqs = resolved.where(F.col("kind") == "player_summaries")
-    list_reqs = valid.where(F.col("kind") == "match_ids").select(
-        "request_id", F.lit(None).cast("string").alias("game_name"),
-        F.lit(None).cast("string").alias("tag_line"),
-        V.effective_count(F.col("count")).alias("effective_count"), "puuid")
-    ids = recent_match_ids(list_reqs.unionByName(wanted_listings(summary_reqs)), t.match_index,
-                           max_rank=MAX_PAGE).persist()
-    a3 = (list_reqs.select("request_id")
-          .join(ids.groupBy("request_id").agg(F.count("*").alias("n")), "request_id", "left")
-          .select("request_id", F.lit(200).alias("s"), F.coalesce("n", F.lit(0)).cast("long").alias("n")))
-
-    doc_reqs = valid.where(F.col("kind") == "match_document").select("request_id", "match_id")
-    landed = (t.match_documents.where(F.col("payload").isNotNull()).select("match_id")
-              .join(doc_reqs.select("match_id"), "match_id", "left_semi").distinct()
-              .withColumn("_hit", F.lit(True)))
-    a4 = doc_reqs.join(landed, "match_id", "left").select(
-        "request_id", F.when(F.col("_hit").isNotNull(), 200).otherwise(404).alias("s"),
-        F.when(F.col("_hit").isNotNull(), 1).otherwise(0).cast("long").alias("n"))
-
-    tl_reqs = valid.where(F.col("kind") == "match_timeline").select("request_id", "match_id")
-    tl = t.match_timelines.select("match_id").distinct().withColumn("_hit", F.lit(True))
-    a5 = tl_reqs.join(tl, "match_id", "left").select(
-        "request_id", F.when(F.col("_hit").isNotNull(), 200).otherwise(404).alias("s"),
-        F.when(F.col("_hit").isNotNull(), 1).otherwise(0).cast("long").alias("n"))
-
-    summary_ids = ids.join(summary_reqs.select("request_id"), "request_id", "left_semi")
-    res = summarise_ids(summary_reqs, summary_ids, t.match_documents)
-    a6 = (summary_reqs.select("request_id", "found")
-          .join(res.counts, "request_id", "left")
-          .select("request_id", F.when(~F.col("found"), 404).otherwise(F.col("status")).alias("s"),
-                  F.coalesce("success_count", F.lit(0)).cast("long").alias("n")))
-
-    answers = a1.unionByName(a2).unionByName(a3).unionByName(a4).unionByName(a5).unionByName(a6)
-    j = v.select("request_id", "kind", "valid").join(answers, "request_id", "left")
-    return j.select("request_id", "kind",
-                    F.when(~F.col("valid"), 400).otherwise(F.col("s")).cast("int").alias("status"),
-                    F.when(~F.col("valid"), 0).otherwise(F.coalesce("n", F.lit(0))).cast("long").alias("answer_rows"))
+    out = out or new_work_path(spark, "request-batch")
+    v = V.validate_requests(t.requests).checkpoint()
+    write_new(v.where(~F.col("valid")).select("request_id", "kind", "errors"), f"{out}/quarantine")
+
+    def asked(kind: str, *columns) -> DataFrame:
+        return v.where(F.col("valid") & (F.col("kind") == kind)).select("request_id", *columns)
+
+    count = V.effective_count(F.col("count")).alias("effective_count")
+    names = resolve_riot_ids(asked("puuid_lookup", "game_name", "tag_line"), t.accounts)
+    puuids = resolve_puuids(asked("riot_id_lookup", "puuid"), t.accounts)
+    listings = recent_match_ids(asked("match_ids", "puuid", count), t.match_index, max_rank=MAX_PAGE)
+    documents, timelines = asked("match_document", "match_id"), asked("match_timeline", "match_id")
+    landed = t.match_documents.join(documents.select("match_id").distinct(), "match_id", "left_semi")
+    summaries = summarise(asked("player_summaries", "game_name", "tag_line", count), t.accounts, t.match_index, t.match_documents, V.MAX_COUNT)
+    answers = {
+        "puuid_lookup": names.where("found").select("request_id", F.col("resolved_puuid").alias("puuid")),
+        "riot_id_lookup": puuids.where("found").select("request_id", "riot_id"),
+        "match_ids": listings.select("request_id", F.col("rank").cast("int").alias("rank"), "match_id", "game_start_ms"),
+        "match_document": documents.join(_scan_latest(landed), "match_id"),
+        "match_timeline": timelines.join(t.match_timelines.select("match_id", "payload"), "match_id"),
+        "player_summaries": summaries.pairs.select("request_id", "match_id", "recency_rank", "ok", "failure_reason", "game_name", "tag_line", *D.SUMMARY_FIELDS),
+        "unknown_players": summaries.resolved.where(~F.col("found")).select("request_id", "game_name", "tag_line"),
+    }
+    written = []
+    for kind, answer in answers.items():
+        write_new(answer, f"{out}/answers/{kind}")
+        unknown = F.lit(kind == "unknown_players")
+        written.append(spark.read.schema(answer.schema).parquet(f"{out}/answers/{kind}").select(
+            "request_id", (F.col("ok") if "ok" in answer.columns else ~unknown).alias("ok"), unknown.alias("unknown")))
+    found = union_batches(*written).groupBy("request_id").agg(F.count_if("ok").alias("n"), F.count_if(~F.col("ok")).alias("failed"), F.bool_or("unknown").alias("unknown"))
+    n, failed = F.coalesce("n", F.lit(0)), F.coalesce("failed", F.lit(0))
+    status = (F.when(~F.col("valid"), 400)
+              .when(F.col("kind") == "player_summaries", F.when(F.col("unknown"), 404).otherwise(batch_status_of(n, failed)))
+              .when((F.col("kind") == "match_ids") | (n > 0), 200).otherwise(404))
+    return v.select("request_id", "kind", "valid").join(found, "request_id", "left").select(
+        "request_id", "kind", status.cast("int").alias("status"), n.cast("long").alias("answer_rows"))
 
 
 # ---- documents and listings -------------------------------------------------
