@@ -18,12 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import json_fields as J
-from ..functions.clock import local_game_date, utc_from_ms
+from ..functions.clock import MAX_MS, MIN_MS, local_game_date, utc_from_ms
 from ..functions.labels import lane_label, queue_label
 
 INT_MAX = 2147483647
-# First and last millisecond of the years 1 to 9999.
-START_RANGE = (-62135596800000, 253402300799999)
 
 _P = "e"  # lambda variable for one participant element
 
@@ -200,7 +198,7 @@ def classify_pairs(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
     # An absent player is told before the match's own fields are looked at.
     unusable = (
         ~fields_ok(p) | (cs_sum > INT_MAX) | F.col("queue_id").isNull()
-        | F.col("game_start_ms").isNull() | ~F.col("game_start_ms").between(*START_RANGE)
+        | F.col("game_start_ms").isNull() | ~F.col("game_start_ms").between(MIN_MS, MAX_MS)
     )
     reason = (F.when(F.col("_landed").isNull(), F.lit("fetch_failed"))
               .when(~F.col("parsed") | F.col("parts").isNull() | (p.isNotNull() & ~found), F.lit("malformed"))

@@ -26,7 +26,7 @@ MATCH_COLUMNS = ["match_id", "queue_id", "game_date", "game_duration"]
 @dataclass
 class Normalized:
     matches: DataFrame
-    facts: DataFrame        # FACT_COLUMNS plus side columns (team_id, subteam_id, side_ok)
+    facts: DataFrame        # FACT_COLUMNS plus puuid and side columns (team_id, subteam_id, side_ok)
     rejects: DataFrame      # match_id, player_id (null for whole documents), reason
 
 
@@ -64,7 +64,7 @@ def normalize_rows(rows: DataFrame, players: DataFrame) -> Normalized:
         p["deaths"].alias("deaths"), p["assists"].alias("assists"), p["win"].alias("win"),
         p["team_position"].alias("team_position"), p["lane_cs"].alias("lane_cs"),
         p["jungle_cs"].alias("jungle_cs"), p["gold"].alias("gold"),
-        utc_from_ms(F.col("h.game_start_ms")).alias("game_date"),
+        utc_from_ms(F.col("h.game_start_ms")).alias("game_date"), p["puuid"].alias("puuid"),
         p["team_id"].alias("team_id"), p["subteam_id"].alias("subteam_id"),
         (p["team_id"].isNotNull()
          & (p["subteam_id"].isNotNull() | p["subteam_state"].isin("null", "missing"))).alias("side_ok"),

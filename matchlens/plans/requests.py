@@ -13,6 +13,7 @@ from ..operators import documents as D
 from ..operators import validation as V
 from ..operators.lookup import (MAX_PAGE, recent_match_ids, resolve_puuids,
                                 resolve_riot_ids)
+from ..operators.match_cache import listed_at_the_time, savings_by_day
 from ..operators.summaries import (SUMMARY_COLUMNS, SummaryResult, require_all_resolved,
                                    summarise, summaries_envelope, team_requests, team_totals, union_batches)
 from ..operators.summaries import batch_status as batch_status_of
@@ -289,6 +290,18 @@ def missing_match_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return by_id.join(usable, "match_id", "left_anti").select("match_id", F.col("wanted_by").cast("long"))
 
 
+def match_cache_savings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Match fetches that a cache would have saved each day, to plan against the request quota."""
+    t = Tables(spark, base_dir)
+    valid = V.validate_requests(t.requests).where("valid")
+    single = valid.where("kind = 'match_document'").select("request_id", "requested_at", "match_id")
+    players = resolve_riot_ids(valid.where("kind = 'player_summaries'").select(
+        "request_id", "requested_at", "game_name", "tag_line", V.effective_count(F.col("count")).alias("effective_count")), t.accounts)
+    listed = listed_at_the_time(players.where("found").select(
+        "request_id", "requested_at", "effective_count", F.col("resolved_puuid").alias("puuid")), t.match_index)
+    return savings_by_day(single.unionByName(listed).checkpoint())
+
+
 def dedupe_documents(documents: DataFrame) -> DataFrame:
     """One row per match_id: latest usable fetch (or the latest row when none is usable),
     with the number of copies and of distinct non-null payloads."""

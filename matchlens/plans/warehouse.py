@@ -9,8 +9,9 @@ from ..functions.clock import local_month
 from ..operators import documents as D
 from ..operators import facts as FX
 from ..operators import ordered
+from ..operators.careers import with_earlier_puuids
 from ..operators.match_store import import_documents, match_store, stored_tables
-from ..operators.warehouse import MATCH_COLUMNS, Normalized, normalize, side
+from ..operators.warehouse import FACT_COLUMNS, MATCH_COLUMNS, Normalized, normalize, side
 from ..session import new_work_path
 from ..sources.tables import Tables, read_table
 
@@ -38,6 +39,13 @@ def normalized_matches_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized(spark, base_dir).matches.select(*MATCH_COLUMNS)
 
 
+def career_match_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts of roster members over every puuid they have had, so a changed puuid does not cut their statistics."""
+    t = Tables(spark, base_dir)
+    facts = normalize(t.match_documents, with_earlier_puuids(t.players, t.accounts)).facts
+    return facts.select("match_id", "player_id", "puuid", *FACT_COLUMNS[2:])
+
+
 def recent_player_facts(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     return FX.recent_facts(normalized(spark, base_dir).facts, n)
 
