@@ -61,9 +61,13 @@ def likelihood_ratio(text: str, model: dict[str, float]) -> float:
 
 
 def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """(value, label): words of at most max_docs documents, and random strings made from their digests."""
-    chosen = docs.where(F.col(text_col).isNotNull()).select(id_col, F.xxhash64(text_col).alias("h"), F.substring(text_col, 1, 2000).alias("t")).orderBy(F.xxhash64(id_col), "h").limit(max_docs)
-    words = chosen.select(F.explode(F.regexp_extract_all("t", F.lit("[A-Za-z0-9+/_=-]{6,}"), 0)).alias("w")).distinct()
+    """(value, label): words of at most max_docs documents, and random strings made from their digests.
+
+    Ids are chosen first, so only the texts of the sample are read for words.
+    """
+    chosen = docs.where(F.col(id_col).isNotNull()).select(id_col).distinct().orderBy(F.xxhash64(id_col), id_col).limit(max_docs)
+    some = docs.join(F.broadcast(chosen), id_col, "left_semi")
+    words = some.select(F.explode(F.regexp_extract_all(text_col, F.lit("[A-Za-z0-9+/_=-]{6,}"), 0)).alias("w")).distinct()
     digest = F.sha2("w", 256)
     made = F.array(digest, F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(digest)), "+/=", "-_"), F.upper(F.substring(F.base64(F.unhex(digest)), 1, 20)))
     # Digests stand in the documents too; a word with many digits is no example of an ordinary one.

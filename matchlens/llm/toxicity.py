@@ -23,7 +23,7 @@ WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6, 7)
 # Labelled documents that a model is fitted on at most; each text is held on the driver.
 TRAIN_ROWS = 8000
-# Longer documents are left out of the fit, to bound what the driver holds; they are scored whole.
+# Longest labelled document that is used for the fit, which bounds what the driver holds. All are scored whole.
 TRAIN_CHARS = 20_000
 LEAST_TEXTS, SURPRISE = 3, 24.0
 EPOCHS, RATE, SHRINK = 300, 0.05, 1e-4
@@ -119,13 +119,13 @@ def sentence_scores(text: str, words: WordScores, bias: float) -> list[tuple[int
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        max_rows: int = TRAIN_ROWS) -> Model:
-    """Fit a model on at most max_rows labelled documents, chosen by a hash of their id."""
+        max_rows: int = TRAIN_ROWS, max_chars: int = TRAIN_CHARS) -> Model:
+    """Fit a model on at most max_rows labelled documents of at most max_chars characters, chosen by a hash of their id."""
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).alias("label"))
               .orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
     # The ids and labels of a bounded sample: small enough to go to every executor.
     rows = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
-            .where(F.length("text") <= TRAIN_CHARS).select(id_col, "text", "label").collect())
+            .where(F.length("text") <= max_chars).select(id_col, "text", "label").collect())
     rows.sort(key=lambda r: (r[0], r.text))
     return train([r.text for r in rows], [r.label for r in rows])
 
