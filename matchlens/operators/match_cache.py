@@ -28,7 +28,7 @@ def listed_at_the_time(requests: DataFrame, match_index: DataFrame) -> DataFrame
              .where("starts = 0").select("puuid", "at", "begun"))
     asked = join_hot(requests.withColumn("at", micros_from_utc(F.col("requested_at"))), begun, ["puuid", "at"], "inner").where("begun > 0")
     first = F.greatest(F.col("begun") - F.col("effective_count") + 1, F.lit(1))
-    needs = asked.select("request_id", "requested_at", "puuid", F.explode(F.sequence(first, F.col("begun"))).cast("int").alias("number"))
+    needs = asked.select("request_id", "requested_at", "puuid", F.explode(F.sequence(first.cast("int"), F.col("begun").cast("int"))).alias("number"))
     return join_hot(needs, numbered.select("puuid", "number", "match_id"), ["puuid", "number"], "inner").select("request_id", "requested_at", "match_id")
 
 
