@@ -50,6 +50,7 @@ def _participant_fields(e: str) -> list[tuple[str, str]]:
         ("subteam_state", f"CASE {J.vtype(e, '$.playerSubteamId')} WHEN 'BIGINT' THEN 'value' "
                           f"WHEN 'VOID' THEN 'null' ELSE "
                           f"IF({J.vtype(e, '$.playerSubteamId')} IS NULL, 'missing', 'invalid') END"),
+        ("participant_id", J.strict_int(e, "$.participantId")),
         ("riot_name", J.strict_string(e, "$.riotIdGameName")),
         ("riot_tag", J.strict_string(e, "$.riotIdTagline")),
     ]
@@ -80,7 +81,7 @@ def latest_payloads(documents: DataFrame) -> DataFrame:
     )
 
 
-MATCH_FIELDS = ["parsed", "game_start_ms", "queue_id", "game_duration", "has_parts"]
+MATCH_FIELDS = ["parsed", "game_start_ms", "queue_id", "map_id", "game_duration", "has_parts"]
 ELEMENT_FIELDS = [n for n, _ in _participant_fields("e")]
 
 
@@ -98,6 +99,7 @@ def copy_rows(documents: DataFrame) -> DataFrame:
         F.col("doc").isNotNull().alias("parsed"),
         F.expr(J.strict_long("doc", "$.info.gameStartTimestamp")).alias("game_start_ms"),
         F.expr(J.strict_int("doc", "$.info.queueId")).alias("queue_id"),
+        F.expr(J.strict_int("doc", "$.info.mapId")).alias("map_id"),
         F.expr(J.strict_int("doc", "$.info.gameDuration")).alias("game_duration"),
         F.expr("try_variant_get(doc, '$.info.participants', 'array<variant>')").alias("elems"))
     return (parsed.select("match_id", "fetched_at", *MATCH_FIELDS[:-1],

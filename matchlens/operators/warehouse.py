@@ -26,7 +26,7 @@ MATCH_COLUMNS = ["match_id", "queue_id", "game_date", "game_duration"]
 @dataclass
 class Normalized:
     matches: DataFrame
-    facts: DataFrame        # FACT_COLUMNS plus puuid and side columns (team_id, subteam_id, side_ok)
+    facts: DataFrame        # FACT_COLUMNS plus puuid, participant_id and side columns (team_id, subteam_id, side_ok)
     rejects: DataFrame      # match_id, player_id (null for whole documents), reason
 
 
@@ -49,7 +49,7 @@ def normalize_rows(rows: DataFrame, players: DataFrame) -> Normalized:
 
     fields = ["slot", "puuid", "champion", "champion_state", "team_position", "position_state",
               "kills", "deaths", "assists", "win", "lane_cs", "jungle_cs", "gold", "champion_id",
-              "team_id", "subteam_id", "subteam_state"]
+              "team_id", "subteam_id", "subteam_state", "participant_id"]
     elems = (rows.where(accepted_flag & F.col("slot").isNotNull() & (F.col("puuid_state") == "string"))
              .select("match_id", "game_start_ms", "puuid", F.struct(*fields).alias("p")))
     roster = players.where(F.col("puuid").isNotNull()).select("player_id", "puuid")
@@ -65,6 +65,7 @@ def normalize_rows(rows: DataFrame, players: DataFrame) -> Normalized:
         p["team_position"].alias("team_position"), p["lane_cs"].alias("lane_cs"),
         p["jungle_cs"].alias("jungle_cs"), p["gold"].alias("gold"),
         utc_from_ms(F.col("h.game_start_ms")).alias("game_date"), p["puuid"].alias("puuid"),
+        p["participant_id"].alias("participant_id"),
         p["team_id"].alias("team_id"), p["subteam_id"].alias("subteam_id"),
         (p["team_id"].isNotNull()
          & (p["subteam_id"].isNotNull() | p["subteam_state"].isin("null", "missing"))).alias("side_ok"),

@@ -22,6 +22,17 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("payload", T.StringType()),
         T.StructField("fetched_at", TS),
     ]),
+    "timeline_frames": T.StructType([
+        T.StructField("match_id", T.StringType()),
+        T.StructField("frame_ms", T.LongType()),
+        T.StructField("participants", T.ArrayType(T.StructType([
+            T.StructField("participant_id", T.IntegerType()),
+            T.StructField("total_gold", T.IntegerType()),
+            T.StructField("level", T.IntegerType()),
+            T.StructField("x", T.IntegerType()),
+            T.StructField("y", T.IntegerType()),
+        ]))),
+    ]),
     "match_index": T.StructType([
         T.StructField("puuid", T.StringType()),
         T.StructField("match_id", T.StringType()),
