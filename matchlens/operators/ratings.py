@@ -2,32 +2,31 @@
 
 A match changes ratings by how surprising its result was, judged by the ratings
 from before the period. So the matches of a period need no order and are rated
-together, spread over all tasks; only the periods follow one another. A rating
-is written to the folder of the period in which its player plays next, and each
-period reads its own folder alone: players who pause are not copied along.
+together, spread over all tasks; only the periods follow one another. Each period
+reads the table that the one before it wrote, and passes on the ratings of those
+who pause but play again.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.clock import local_date, utc_from_ms
-from ..sources.store import path_exists
 
 START = 1500.0
 SCALE = 400.0          # a lead of this many points means odds of ten to one
 MOST_A_MATCH = 32.0    # points at stake in one match
 MOST_A_PERIOD = 700.0  # points at stake in all matches of a player in one period
 
+# games is null where a rating is only passed on.
 RATINGS = T.StructType([
     T.StructField("puuid", T.StringType()),
     T.StructField("period_start", T.DateType()),
     T.StructField("games", T.LongType()),
     T.StructField("rating", T.DoubleType()),
+    T.StructField("next_period", T.DateType()),
 ])
 
 
@@ -60,16 +59,19 @@ def games_by_period(matches: DataFrame, period: str) -> DataFrame:
             .select("match_id", "period_start", "p.puuid", "p.won"))
 
 
-def rate_games(games: DataFrame, before: DataFrame) -> DataFrame:
-    """New ratings after the games of one period.
+def with_turns(games: DataFrame) -> DataFrame:
+    """Add how many games the player has in the period, and the next period in which they play."""
+    turns = games.groupBy("puuid", "period_start").agg(F.count("*").alias("games"))
+    turns = turns.withColumn("next_period", F.expr("lead(period_start) OVER (PARTITION BY puuid ORDER BY period_start)"))
+    return games.join(turns, ["puuid", "period_start"])
 
-    before has one row per player of the period: puuid, rating, games (in this
-    period) and next_period, which is passed on.
-    """
-    player = F.struct("puuid", "won", "rating", "games", "next_period")
-    matches = games.join(before, "puuid").groupBy("match_id").agg(
-        F.avg(F.when(F.col("won"), F.col("rating"))).alias("winners"),
-        F.avg(F.when(~F.col("won"), F.col("rating"))).alias("losers"),
+
+def rate_games(games: DataFrame, earlier: DataFrame) -> DataFrame:
+    """New ratings after the games of one period (see with_turns), from earlier ones (puuid, rating)."""
+    rating = F.coalesce("rating", F.lit(START))
+    player = F.struct("puuid", "won", rating.alias("rating"), "games", "next_period")
+    matches = games.join(earlier, "puuid", "left").groupBy("match_id").agg(
+        F.avg(F.when(F.col("won"), rating)).alias("winners"), F.avg(F.when(~F.col("won"), rating)).alias("losers"),
         F.collect_list(player).alias("players"))
     surprise = 1 - 1 / (1 + F.pow(F.lit(10.0), (F.col("losers") - F.col("winners")) / SCALE))
     players = matches.select(surprise.alias("surprise"), F.explode("players").alias("p")).select("surprise", "p.*")
@@ -86,31 +88,20 @@ def ratings_by_period(games: DataFrame, path: str) -> DataFrame:
     only the dates of the periods.
     """
     spark = games.sparkSession
-    _by_folder(games, "period_start", f"{path}/games")
-    games = spark.read.schema(games.schema).parquet(f"{path}/games")
-    turns = games.groupBy("puuid", "period_start").agg(F.count("*").alias("games"))
-    turns = turns.withColumn("next_period", F.expr("lead(period_start) OVER (PARTITION BY puuid ORDER BY period_start)"))
-    _by_folder(turns, "period_start", f"{path}/turns")
-    turns = spark.read.schema(turns.schema).parquet(f"{path}/turns")
-
-    for r in turns.select("period_start").distinct().orderBy("period_start").collect():
-        now = F.col("period_start") == F.lit(r.period_start)
-        earlier = _ratings_due(games, path, r.period_start)
-        before = turns.where(now).drop("period_start").join(earlier, "puuid", "left").fillna(START, ["rating"])
-        after = rate_games(games.where(now).drop("period_start"), before)
-        _by_folder(after.withColumn("period_start", F.lit(r.period_start)), "next_period", f"{path}/ratings")
-    if not path_exists(spark, f"{path}/ratings"):
-        return spark.createDataFrame([], RATINGS)
-    return spark.read.schema(RATINGS).parquet(f"{path}/ratings").select(*RATINGS.names)
-
-
-def _ratings_due(games: DataFrame, path: str, period_start: date) -> DataFrame:
-    """Ratings of the players of a period who played before it."""
-    spark, folder = games.sparkSession, f"{path}/ratings/next_period={period_start}"
-    rows = spark.read.schema(RATINGS).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], RATINGS)
-    return rows.select("puuid", "rating")
-
-
-def _by_folder(rows: DataFrame, column: str, path: str) -> None:
-    """Add rows to a table with one folder per value; small folders get one file, large ones several."""
-    rows.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(path)
+    games = with_turns(games)
+    games.hint("rebalance", "period_start").write.partitionBy("period_start").parquet(f"{path}/games")
+    stored = spark.read.schema(games.schema).parquet(f"{path}/games")
+    periods = [r.period_start for r in stored.select("period_start").distinct().orderBy("period_start").collect()]
+    one_period = games.drop("period_start").schema
+    known, tables = spark.createDataFrame([], RATINGS), []
+    for start in periods:
+        now = spark.read.schema(one_period).parquet(f"{path}/games/period_start={start}")
+        due = known.where(F.col("next_period") == F.lit(start)).select("puuid", "rating")
+        after = rate_games(now, due).withColumn("period_start", F.lit(start))
+        pausing = known.where(F.col("next_period") > F.lit(start)).withColumn("games", F.lit(None).cast("long"))
+        tables.append(f"{path}/ratings-{start}")
+        after.unionByName(pausing).write.parquet(tables[-1])
+        known = spark.read.schema(RATINGS).parquet(tables[-1])
+    if tables:
+        known = spark.read.schema(RATINGS).parquet(*tables)
+    return known.where(F.col("games").isNotNull()).drop("next_period")

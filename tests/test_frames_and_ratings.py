@@ -71,9 +71,9 @@ def model_ratings(docs, period):
     return out
 
 
-def test_ratings_by_week(spark, base):
-    want = model_ratings(documents(spark, base), "week")
-    rows = timelines.player_ratings_by_period(spark, base).collect()
+def test_ratings_by_week(spark, odd):
+    want = model_ratings(documents(spark, odd), "week")
+    rows = timelines.player_ratings_by_period(spark, odd).collect()
     got = {(r.puuid, r.period_start): (r.games, r.rating) for r in rows}
     assert len(rows) == len(got) and got.keys() == want.keys() and len(got) > 100
     assert all(got[k][0] == n and got[k][1] == pytest.approx(x, abs=1e-7) for k, (n, x) in want.items())
@@ -95,7 +95,8 @@ def test_ratings_of_busy_and_pausing_players(spark, tmp_path):
 
 def test_no_games_give_no_ratings(spark, tmp_path):
     games = spark.createDataFrame([], "match_id string, period_start date, puuid string, won boolean")
-    assert R.ratings_by_period(games, str(tmp_path / "ratings")).schema == R.RATINGS
+    none = R.ratings_by_period(games, str(tmp_path / "ratings"))
+    assert none.isEmpty() and none.columns == ["puuid", "period_start", "games", "rating"]
     with pytest.raises(ValueError):
         R.games_by_period(games, "month")
 
