@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WHOLE, CELLS, THINNING, LEVELS = 8, 32, 16, 3
+WHOLE, CELLS, THINNING, LEVELS = 8, 64, 16, 3
 LANES = 1 + WHOLE + CELLS * LEVELS
 MASK = 2**32 - 1
 # Paragraphs end at line feeds. Long ones count as the sentences they are made
@@ -62,19 +62,28 @@ def taken(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: (x - y).bitwiseAND(F.lit(MASK)))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common paragraphs (of those in either), 0 to 1; 1 for equal fingerprints."""
-    total = a[0] + b[0]
-    apart = F.lit(None).cast("double")
+def unlike(a: Column, b: Column) -> Column:
+    """Estimated number of different paragraphs that the two hold unequally often."""
+    found = (a[0] + b[0]).cast("double")
     for level in reversed(range(LEVELS)):
         start = 1 + WHOLE + level * CELLS
         equal = F.aggregate(F.zip_with(F.slice(a, start + 1, CELLS), F.slice(b, start + 1, CELLS), lambda x, y: (x == y).cast("int")),
                             F.lit(0), lambda n, x: n + x)
-        # Each of d paragraphs misses a cell with chance 1 - 1/CELLS. Where few cells are equal, the next thinner level tells more.
-        unlike = F.lit(-float(CELLS * THINNING**level)) * F.log(equal / F.lit(float(CELLS)))
-        apart = F.when(equal >= CELLS // 8, unlike).otherwise(apart)
-    apart = F.coalesce(apart, total.cast("double"))
-    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), (total - apart) / (total + apart))))
+        # Each paragraph misses a cell with chance 1 - 1/CELLS. Where few cells are equal, the next thinner level tells more.
+        estimate = F.lit(-float(CELLS * THINNING**level)) * F.log(equal / F.lit(float(CELLS)))
+        found = F.when(equal >= CELLS // 8, estimate).otherwise(found)
+    return found
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Estimated share of common paragraphs (of those in either), 0 to 1; 1 for equal fingerprints.
+
+    The size of each text is estimated from its cells too, as a paragraph that
+    a text repeats changes one cell only.
+    """
+    nothing = F.array_repeat(F.lit(0).cast("bigint"), LANES)
+    total, apart = unlike(a, nothing) + unlike(b, nothing), unlike(a, b)
+    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), (total - apart) / F.greatest(total + apart, F.lit(1.0)))))
 
 
 def as_text(lanes: Column) -> Column:
