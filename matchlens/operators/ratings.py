@@ -70,7 +70,8 @@ def rate_games(games: DataFrame, earlier: DataFrame) -> DataFrame:
     """New ratings after the games of one period (see with_turns), from earlier ones (puuid, rating)."""
     rating = F.coalesce("rating", F.lit(START))
     player = F.struct("puuid", "won", rating.alias("rating"), "games", "next_period")
-    matches = games.join(earlier, "puuid", "left").groupBy("match_id").agg(
+    # Ratings are joined where they lie: a broadcast in each period would take them all through the driver again and again.
+    matches = games.join(earlier.hint("merge"), "puuid", "left").groupBy("match_id").agg(
         F.avg(F.when(F.col("won"), rating)).alias("winners"), F.avg(F.when(~F.col("won"), rating)).alias("losers"),
         F.collect_list(player).alias("players"))
     surprise = 1 - 1 / (1 + F.pow(F.lit(10.0), (F.col("losers") - F.col("winners")) / SCALE))

@@ -177,3 +177,11 @@ def test_odd_frames(spark):
     assert got == {("a", 0): [500] * 10, ("a", 6): [500] * 10, ("b", 0): [500] * 10}
     assert FR.first_frame_of_minute(table, 1).where(F.size("ids") == 11).count() == 1
     assert FR.gold_by_minute(table.limit(0)).isEmpty()
+
+
+def test_earlier_ratings_are_not_broadcast(spark):
+    """Every period joins them, so all of them would pass through the driver each time."""
+    games = spark.createDataFrame([], "match_id string, puuid string, won boolean, games long, next_period date")
+    earlier = spark.range(1).selectExpr("string(id) AS puuid", "1500D AS rating")
+    plan = R.rate_games(games, earlier)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
